@@ -15,6 +15,11 @@ def utc_midnight(day: dt.date) -> Column:
     return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
 
 
+def day_bounds(first: dt.date, last: dt.date) -> tuple[Column, Column]:
+    """00:00 UTC of ``first`` and of the day after ``last`` (a half-open span)."""
+    return utc_midnight(first), utc_midnight(last + dt.timedelta(days=1))
+
+
 def day_start(day_col: Column) -> Column:
     """Timestamp of 00:00 UTC on a date column (session zone is UTC)."""
     return day_col.cast("timestamp")

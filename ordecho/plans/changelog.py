@@ -173,3 +173,17 @@ def patch_validation(parsed: DataFrame) -> DataFrame:
         (valid & J.has_path(doc, J.SPECIMEN)).alias("has_specimen"),
         (valid & J.has_path(doc, J.RAW_PANEL_CODE)).alias("has_raw_panel_code"),
         (valid & J.has_path(doc, J.STATUS_NAME)).alias("has_status_name"))
+
+
+def validate_patches(patches: DataFrame, quarantine: str) -> DataFrame:
+    """Validate every patch and write the invalid ones to ``quarantine``.
+
+    Patches whose data is NULL or not a JSON object are stored (id and raw
+    text) as Parquet under ``quarantine``; the report ignores them.  Returns
+    :func:`patch_validation` of all patches.
+    """
+    parsed = patches.select("id", "order_request_id", "data", J.parse_doc("data").alias("doc"))
+    checked = patch_validation(parsed)
+    bad = parsed.where(~(F.col("doc").isNotNull() & J.is_object(F.col("doc")))).select("id", "data")
+    bad.write.mode("overwrite").parquet(quarantine)
+    return checked

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordecho.config import DEFAULT_CONFIG, ReportConfig
-from ordecho.functions.names import identity_key, is_named
+from ordecho.functions.names import identity_key, is_named, nonblank
 from ordecho.functions.timefn import covered_report_dates, day_start, lookback_filter, rounded_gap_days
 from ordecho.operators.sequence import neighbours_in_group
 
@@ -150,3 +150,37 @@ def duplicate_groups(refined: DataFrame) -> DataFrame:
         F.min("created_at").alias("first_created_at"), F.max("created_at").alias("last_created_at"),
         F.array_sort(F.collect_list("id")).alias("member_ids")).withColumn(
         "product_partition_key", F.col("k2.part"))
+
+
+def rerun_dates(requests: DataFrame, watermark: int, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Report dates whose lookback window holds a named request with id > ``watermark``.
+
+    A request at time t lies in the windows of date(t) .. date(t) + lookback,
+    one date fewer when t is exactly midnight.  New requests are first counted
+    per (day, at midnight) and only those rows are expanded, so the expansion
+    is bounded by days x (lookback + 1).
+    """
+    days = cfg.lookback_days
+    new = (requests.where((F.col("id") > F.lit(watermark)) & is_named())
+           .select(F.to_date("created_at").alias("_day"),
+                   (F.col("created_at") == F.to_date("created_at").cast("timestamp")).alias("_midnight")))
+    per_day = new.groupBy("_day", "_midnight").agg(F.count(F.lit(1)).alias("_n"))
+    hi = F.date_add("_day", F.when(F.col("_midnight"), days - 1).otherwise(days))
+    return (per_day.select(F.explode(F.sequence(F.col("_day"), hi)).alias("report_date"), "_n")
+            .groupBy("report_date").agg(F.sum("_n").cast("bigint").alias("new_requests")))
+
+
+def request_exclusions(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """(id, reason) for requests detection can never report.
+
+    Reasons: 'no_first_name', 'no_last_name' (NULL or '', not trimmed) and
+    'unknown_product' (product id not in products).
+    """
+    known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"))
+    rows = requests.select("id", "patient_first_name", "patient_last_name", "product_id").join(
+        known, "product_id", "left")
+    reasons = F.array(
+        F.when(~nonblank("patient_first_name"), F.lit("no_first_name")),
+        F.when(~nonblank("patient_last_name"), F.lit("no_last_name")),
+        F.when(F.col("_known").isNull(), F.lit("unknown_product")))
+    return rows.select("id", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))

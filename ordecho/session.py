@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,19 +52,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs keep lineage cuts, stream progress and scratch tables there, so they
-    survive the loss of any executor.  The folder must be set by the cluster
-    or the caller; the library never falls back to a machine-local folder.
+    survive the loss of any executor.  On a cluster the folder must be set by
+    the cluster or the caller.  Only a ``local`` session, whose executors all
+    share one machine, gets a fresh folder of its own when none is set.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-            found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not found and sc.master.startswith("local"):
+        found = tempfile.mkdtemp(prefix="ordecho-checkpoints-")
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder")
-    return found.rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:

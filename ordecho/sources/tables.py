@@ -57,16 +57,18 @@ class SchemaMismatch(ValueError):
     """A source table lacks a declared column or stores it with another type."""
 
 
-def conform(df: DataFrame, name: str, schema: T.StructType | None = None) -> DataFrame:
+def conform(df: DataFrame, name: str, schema: T.StructType | None = None, strict: bool = False) -> DataFrame:
     """Check ``df`` against the declared schema of ``name`` and project it.
 
     Columns of the declaration that are optional for the table and absent from
     ``df`` are added as typed NULLs; any other missing column, or a column of a
-    different type, raises :class:`SchemaMismatch`.
+    different type, raises :class:`SchemaMismatch`.  With ``strict`` every
+    declared column is required.
     """
     schema = schema or SCHEMAS[name]
     present = {f.name: f.dataType for f in df.schema.fields}
-    required = set(REQUIRED_COLUMNS.get(name, [f.name for f in schema.fields]))
+    every = [f.name for f in schema.fields]
+    required = set(every if strict else REQUIRED_COLUMNS.get(name, every))
     cols = []
     for f in schema.fields:
         if f.name not in present:
