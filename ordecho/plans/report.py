@@ -23,6 +23,7 @@ from ordecho.operators.position import add_position
 from ordecho.plans import changelog as CL
 from ordecho.plans import detection as DET
 from ordecho.plans import enrichment as EN
+from ordecho.session import checkpoint_root
 from ordecho.sources import report_store as RS
 from ordecho.sources.tables import Tables
 
@@ -46,15 +47,31 @@ def report_order() -> list[Column]:
 
 class Detection:
     """Both detection passes for a set of report dates, with the change-log
-    facts the second pass needs (kept for the enrichment that follows)."""
+    facts the second pass needs (kept for the enrichment that follows).
 
-    def __init__(self, t: Tables, dates: list[dt.date], cfg: ReportConfig = DEFAULT_CONFIG):
-        self.first = DET.first_pass(t.requests, dates, cfg)
+    With ``materialize`` the first-pass rows, the change log of their
+    requests, the test lists and the refined duplicates are checkpointed to
+    the shared checkpoint folder: every later branch of the report starts
+    from those stored rows instead of re-planning and re-running detection,
+    and an executor loss never recomputes them.
+    """
+
+    def __init__(self, t: Tables, dates: list[dt.date], cfg: ReportConfig = DEFAULT_CONFIG,
+                 materialize: bool = True):
+        def keep(df: DataFrame) -> DataFrame:
+            return df.checkpoint(eager=True) if materialize else df
+
+        if materialize:
+            checkpoint_root(t.spark)
+        self.dates = dates
+        self.first = keep(DET.first_pass(t.requests, dates, cfg))
         self.first_ids = self.first.select("id").distinct()
-        self.candidate_patches = CL.parsed_patches(t.patches, self.first_ids)
-        self.tests = CL.latest_tests(self.candidate_patches)
-        self.summary = CL.patch_summary(self.candidate_patches, self.first_ids, cfg)
-        self.refined = DET.second_pass(self.first, t.products, self.tests, cfg)
+        self.candidate_log = keep(t.patches.join(
+            self.first_ids.select(F.col("id").alias("order_request_id")), "order_request_id", "left_semi"))
+        self.candidate_patches = CL.parsed_patches(self.candidate_log)
+        self.tests = keep(CL.latest_tests(self.candidate_patches))
+        self.summary = CL.patch_summary(self.candidate_log, self.first_ids, cfg)
+        self.refined = keep(DET.second_pass(self.first, t.products, self.tests, cfg))
 
 
 def _by_id(df: DataFrame) -> DataFrame:
@@ -72,7 +89,7 @@ def report_rows(t: Tables, dates: list[dt.date], cfg: ReportConfig = DEFAULT_CON
     d = detection or Detection(t, dates, cfg)
     refined = d.refined.select("report_date", "id")
     dup_ids = refined.select("id").distinct()
-    req = t.requests.join(dup_ids, "id", "left_semi")
+    req = DET.named_in_lookback(t.requests, d.dates, cfg).join(dup_ids, "id", "left_semi")
     rows = refined.join(req, "id")
 
     info = CL.request_patch_info(d.summary.join(dup_ids.withColumnRenamed("id", "order_request_id"),
@@ -210,10 +227,10 @@ def store_report_dates(t: Tables, store: str, dates: list[dt.date], cfg: ReportC
         raise ValueError("the dated store holds the report without patient names")
     if dates:
         if run_id is None:
-            RS.write_dates(stored_rows(t, dates, cfg), store, dates)
+            RS.write_dates(stored_rows(t, dates, cfg), store, dates, presorted=True)
         else:
             RS.run_in_chunks(t.spark, store, sorted(dates), run_id, lambda chunk: stored_rows(t, chunk, cfg),
-                             chunk_days)
+                             chunk_days, presorted=True)
     return RS.read_dates(t.spark, store, DISPLAY_SCHEMA, dates)
 
 

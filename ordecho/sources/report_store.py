@@ -37,18 +37,22 @@ def validate_date(year: int, month: int, day: int) -> dt.date:
     return dt.date(int(year), int(month), int(day))
 
 
-def write_dates(df: DataFrame, store: str, dates: Iterable[dt.date], order_col: str = "position") -> None:
+def write_dates(df: DataFrame, store: str, dates: Iterable[dt.date], order_col: str = "position",
+                presorted: bool = False) -> None:
     """Replace the partitions of ``dates`` in ``store`` with the rows of ``df``.
 
     ``df`` has a ``report_date`` column; rows of other dates are ignored.
-    Dates without rows get an empty partition.
+    Dates without rows get an empty partition.  ``presorted`` says the rows
+    are already range-partitioned by (report_date, ``order_col``), as the
+    position operator leaves them, so only the in-task sort is kept.
     """
     dates = sorted(set(dates))
     if not dates:
         return
     spark = df.sparkSession
     rows = df.where(F.col("report_date").isin(dates))
-    (rows.repartitionByRange("report_date", order_col).sortWithinPartitions("report_date", order_col)
+    ranged = rows if presorted else rows.repartitionByRange("report_date", order_col)
+    (ranged.sortWithinPartitions("report_date", order_col)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_date").parquet(store))
     present = {r[0] for r in rows.select("report_date").distinct().collect()}
@@ -87,7 +91,8 @@ def record_dates(spark: SparkSession, store: str, run_id: str, dates: Iterable[d
 
 
 def run_in_chunks(spark: SparkSession, store: str, dates: list[dt.date], run_id: str,
-                  build: Callable[[list[dt.date]], DataFrame], chunk_days: int = 31) -> list[dt.date]:
+                  build: Callable[[list[dt.date]], DataFrame], chunk_days: int = 31,
+                  presorted: bool = False) -> list[dt.date]:
     """Compute and store ``dates`` chunk by chunk, skipping those ``run_id`` finished.
 
     ``build(chunk)`` returns the rows (with report_date and position) of the
@@ -97,7 +102,7 @@ def run_in_chunks(spark: SparkSession, store: str, dates: list[dt.date], run_id:
     todo = [d for d in dates if d not in done]
     for i in range(0, len(todo), chunk_days):
         chunk = todo[i:i + chunk_days]
-        write_dates(build(chunk), store, chunk)
+        write_dates(build(chunk), store, chunk, presorted=presorted)
         record_dates(spark, store, run_id, chunk)
     return todo
 
