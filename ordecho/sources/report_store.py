@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 PROGRESS = "_progress"
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -66,7 +66,7 @@ def write_dates(df: DataFrame, store: str, dates: Iterable[dt.date], order_col:
 def read_dates(spark: SparkSession, store: str, schema: T.StructType,
                dates: Iterable[dt.date] | None = None) -> DataFrame:
     """Stored rows, optionally of some dates only (partition pruning)."""
-    if not _fs_exists(spark, store):
+    if not path_exists(spark, store):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(store)
     if dates is not None:
@@ -77,7 +77,7 @@ def read_dates(spark: SparkSession, store: str, schema: T.StructType,
 def completed_dates(spark: SparkSession, store: str, run_id: str) -> set[dt.date]:
     """Dates the run ``run_id`` has already committed."""
     path = f"{store.rstrip('/')}/{PROGRESS}"
-    if not _fs_exists(spark, path):
+    if not path_exists(spark, path):
         return set()
     done = spark.read.parquet(path).where(F.col("run_id") == run_id).select("report_date").distinct()
     return {r[0] for r in done.collect()}
