@@ -1,7 +1,9 @@
-"""Each query with reference SQL returns exactly the SQL's rows at sf0.01."""
+"""Each query with reference SQL returns exactly the SQL's rows (sf0.01 and the odd-rows copy)."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from ordecho import queries as Q
@@ -11,14 +13,23 @@ from tests.compare import duck, duck_rows, spark_rows
 SQL = reference_sql()
 
 
+FOLDERS = ["sf0.01", "odd"]
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def connections(data_root):
+    return {}
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, sf001, con, name):
-    columns, got = spark_rows(getattr(Q, name)(spark, sf001))
-    want = duck_rows(con, SQL[name], columns)
+def test_matches_reference_sql(spark, data_root, connections, folder, name):
+    root = os.path.join(data_root, folder)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} folder")
+    if folder not in connections:
+        connections[folder] = duck(root)
+    columns, got = spark_rows(getattr(Q, name)(spark, root))
+    want = duck_rows(connections[folder], SQL[name], columns)
     assert len(got) == len(want), f"{name}: {len(got)} rows, reference {len(want)}"
     assert got == want
