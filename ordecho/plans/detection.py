@@ -24,6 +24,7 @@ whole identity.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,15 +93,20 @@ def recent_named_requests(requests: DataFrame, report_date: dt.date,
 
 
 def first_pass(requests: DataFrame, dates: list[dt.date], cfg: ReportConfig = DEFAULT_CONFIG,
-               carry: list[str] | None = None) -> DataFrame:
+               carry: list[str] | None = None,
+               keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """First-pass duplicates per report date.
 
     Columns: report_date, id, ikey, created_at, last_created_date, diff_date,
     ct, product_id and ``carry``.  last_created_date is taken before the gap
-    filter, ct after it.
+    filter, ct after it.  ``keep`` (for example a checkpoint) materialises the
+    window rows once, since both the group summary and the join back read
+    them.
     """
     carry = list(dict.fromkeys(["product_id", *(carry or [])]))
     rows = window_rows(requests, dates, cfg, groups_only=True, carry=carry)
+    if keep is not None:
+        rows = keep(rows)
     groups = (rows.groupBy("ikey", "report_date")
               .agg(F.max("created_at").alias("last_created_date"),
                    F.count_if(F.col("diff_date") <= cfg.max_gap_days).alias("ct"))

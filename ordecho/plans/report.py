@@ -58,13 +58,12 @@ class Detection:
 
     def __init__(self, t: Tables, dates: list[dt.date], cfg: ReportConfig = DEFAULT_CONFIG,
                  materialize: bool = True):
-        def keep(df: DataFrame) -> DataFrame:
-            return df.checkpoint(eager=True) if materialize else df
-
         if materialize:
             checkpoint_root(t.spark)
+        self.materialize = materialize
         self.dates = dates
-        self.first = keep(DET.first_pass(t.requests, dates, cfg))
+        keep = self.keep
+        self.first = keep(DET.first_pass(t.requests, dates, cfg, keep=keep if materialize else None))
         self.first_ids = self.first.select("id").distinct()
         self.candidate_log = keep(t.patches.join(
             self.first_ids.select(F.col("id").alias("order_request_id")), "order_request_id", "left_semi"))
@@ -72,6 +71,21 @@ class Detection:
         self.tests = keep(CL.latest_tests(self.candidate_patches))
         self.summary = CL.patch_summary(self.candidate_log, self.first_ids, cfg)
         self.refined = keep(DET.second_pass(self.first, t.products, self.tests, cfg))
+        self._requests, self._cfg = t.requests, cfg
+        self._reported: DataFrame | None = None
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Checkpoint ``df`` when materialising, else return it as it is."""
+        return df.checkpoint(eager=True) if self.materialize else df
+
+    @property
+    def reported(self) -> DataFrame:
+        """All request columns of the refined duplicates, one row per request."""
+        if self._reported is None:
+            ids = self.refined.select("id").distinct()
+            self._reported = self.keep(DET.named_in_lookback(self._requests, self.dates, self._cfg).join(
+                ids, "id", "left_semi"))
+        return self._reported
 
 
 def _by_id(df: DataFrame) -> DataFrame:
@@ -89,39 +103,43 @@ def report_rows(t: Tables, dates: list[dt.date], cfg: ReportConfig = DEFAULT_CON
     d = detection or Detection(t, dates, cfg)
     refined = d.refined.select("report_date", "id")
     dup_ids = refined.select("id").distinct()
-    req = DET.named_in_lookback(t.requests, d.dates, cfg).join(dup_ids, "id", "left_semi")
+    req = d.reported
     rows = refined.join(req, "id")
 
     info = CL.request_patch_info(d.summary.join(dup_ids.withColumnRenamed("id", "order_request_id"),
                                                 "order_request_id", "left_semi"), d.tests, t.users)
-    current = CL.current_fields(d.candidate_patches.join(dup_ids.withColumnRenamed("id", "order_request_id"),
-                                                         "order_request_id", "left_semi"))
+    current = d.keep(CL.current_fields(d.candidate_patches.join(
+        dup_ids.withColumnRenamed("id", "order_request_id"), "order_request_id", "left_semi")))
     clinic_ids = req.select("clinic_id").where(F.col("clinic_id").isNotNull()).distinct()
     crm = EN.clinic_crm_ids(clinic_ids, t.clinics, t.crm_ids, t.content_types, cfg)
     vendors = EN.clinic_vendors(clinic_ids, t.clinic_emr_settings, t.emr_vendors)
     volume = EN.daily_barcode_volume(t.requests, dates, cfg, clinics=clinic_ids).select(
         "report_date", "clinic_id", F.col("barcode_volume").alias("clinic_barcode_volume"))
     uuids = req.select("uuid")
-    chains = EN.order_chains(t.lab_orders, t.kits, t.samples, uuids).select(
+    dup_orders = d.keep(t.lab_orders.select("id", "order_request_uuid").join(
+        uuids.withColumnRenamed("uuid", "order_request_uuid"), "order_request_uuid", "left_semi"))
+    chains = EN.order_chains(dup_orders, t.kits, t.samples).select(
         "uuid", F.col("sample_count").alias("order_sample_count"))
-    orders = t.lab_orders.select(F.col("order_request_uuid").alias("uuid"), F.col("id").alias("_order_id")).join(
-        uuids, "uuid", "left_semi")
+    orders = dup_orders.select(F.col("order_request_uuid").alias("uuid"), F.col("id").alias("_order_id"))
     products = t.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     clinics = t.clinics.select(F.col("id").alias("clinic_id"), F.col("external_id").alias("clinic_external_id"),
                                F.col("name").alias("clinic_name"), F.col("emr_enabled_on").alias("clinic_emr_enabled_on"))
 
+    # Joins are grouped by key (request id, clinic, request uuid) so that
+    # consecutive sort-merge joins share one partitioning; the joins that
+    # multiply rows (tied patches, several orders) come last in their group.
     out = (rows
            .join(products, "product_id", "left")
+           .join(_by_id(info), "id", "left")
+           .join(_by_id(CL.latest_field(current, "specimen")).drop("patch_id"), "id", "left")
+           .join(_by_id(CL.latest_field(current, "raw_panel_code")).drop("patch_id"), "id", "left")
+           .join(_by_id(CL.latest_field(current, "status")).drop("patch_id"), "id", "left")
            .join(clinics, "clinic_id", "left")
            .join(vendors, "clinic_id", "left")
-           .join(volume, ["report_date", "clinic_id"], "left")
-           .join(_by_id(info), "id", "left")
            .join(crm, "clinic_id", "left")
+           .join(volume, ["report_date", "clinic_id"], "left")
            .join(chains, "uuid", "left")
            .join(orders, "uuid", "left")
-           .join(_by_id(CL.latest_field(current, "specimen")).drop("patch_id"), "id", "left")
-           .join(_by_id(CL.latest_field(current, "raw_panel_code")).drop("patch_id"), "id", "left")
-           .join(_by_id(CL.latest_field(current, "status")).drop("patch_id"), "id", "left")
            .withColumn("tkpc", F.coalesce("tkpc_ct", F.lit(0)).cast("bigint"))
            .withColumn("converted", F.col("_order_id").isNotNull()))
     return out.select("report_date", *RAW_COLUMNS)
