@@ -18,7 +18,6 @@ from tests.build import PANEL, PRODUCTS, patch, request, sub_products_doc, table
 DATES = [dt.date(2024, 2, 15), dt.date(2024, 2, 16), dt.date(2024, 2, 20)]
 NAMES = [("Ann", "Lee"), ("ANN", "lee"), ("Ann ", "Lee"), (" ", "Lee"), ("", "Lee"), (None, "Lee"), ("Bo", "Ma")]
 DOBS = [dt.date(1980, 1, 1), dt.date(1980, 1, 2), None]
-START = dt.datetime(2024, 1, 10, tzinfo=dt.timezone.utc)
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -90,17 +89,35 @@ def brute_force(requests, patches, day):
     return first_ids, final
 
 
-row = st.tuples(st.sampled_from(range(len(NAMES))), st.sampled_from(range(len(DOBS))),
-                st.sampled_from([1, 1, 2, 3, 9]), st.integers(0, 44 * 24), st.sampled_from([0, 0, 30, 59]),
-                st.lists(st.sampled_from(["A", "B", "b"]), max_size=3))
+DAY0 = dt.datetime(2024, 2, 15, tzinfo=dt.timezone.utc)
+TIMES = [dt.timedelta(0), dt.timedelta(minutes=1), dt.timedelta(hours=6), dt.timedelta(hours=12),
+         dt.timedelta(hours=18), dt.timedelta(hours=23, minutes=59)]
 
+# A request: name variant, birth date, product, day offset from 2024-02-15 (biased to the
+# report dates and the lookback bounds), time of day, panel tests, and the delays (hours)
+# of up to two re-orders of the same patient.
+row = st.tuples(st.sampled_from(range(len(NAMES))), st.sampled_from([0, 0, 0, 1, 2]),
+                st.sampled_from([1, 1, 2, 3, 9]),
+                st.sampled_from([-31, -30, -29, -26, -10, -1, 0, 0, 0, 1, 1, 4, 5, 5]),
+                st.sampled_from(range(len(TIMES))),
+                st.lists(st.sampled_from(["A", "B", "b"]), max_size=3),
+                st.lists(st.sampled_from([0, 1, 30, 24 * 5, 24 * 30, 24 * 30 + 12, 24 * 31]), max_size=2))
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(row, min_size=2, max_size=40))
+
+def _expand(rows):
+    out = []
+    for name, dob, product, day, time, tests, repeats in rows:
+        base = DAY0 + dt.timedelta(days=day) + TIMES[time]
+        for delay in [0, *repeats]:
+            out.append((name, dob, product, base + dt.timedelta(hours=delay), tests if delay == 0 else tests[::-1]))
+    return out
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(row, min_size=1, max_size=25))
 def test_detection_equals_brute_force(spark, rows):
     requests, patches, docs = [], [], []
-    for i, (name, dob, product, hours, minutes, tests) in enumerate(rows):
-        created = START + dt.timedelta(hours=hours, minutes=minutes)
+    for i, (name, dob, product, created, tests) in enumerate(_expand(rows)):
         first, last = NAMES[name]
         r = request(100 + i, first, last, created.strftime("%Y-%m-%d %H:%M"), dob=DOBS[dob], product=product)
         requests.append(r)
