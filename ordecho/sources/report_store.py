@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,10 +58,16 @@ def write_dates(df: DataFrame, store: str, dates: Iterable[dt.date], order_col:
      .partitionBy("report_date").parquet(store))
     present = {r[0] for r in rows.select("report_date").distinct().collect()}
     body = T.StructType([f for f in df.schema.fields if f.name != "report_date"])
-    for d in dates:
-        if d not in present:
-            (spark.createDataFrame([], body).coalesce(1).write.mode("overwrite")
-             .parquet(f"{store.rstrip('/')}/report_date={d.isoformat()}"))
+
+    def clear(d: dt.date) -> None:
+        (spark.createDataFrame([], body).coalesce(1).write.mode("overwrite")
+         .parquet(f"{store.rstrip('/')}/report_date={d.isoformat()}"))
+
+    # Each empty date is one small write job; they are independent, so they
+    # are submitted together (Spark runs jobs of several driver threads).
+    empty = [d for d in dates if d not in present]
+    with ThreadPoolExecutor(max_workers=min(8, len(empty) or 1)) as pool:
+        list(pool.map(clear, empty))
 
 
 def read_dates(spark: SparkSession, store: str, schema: T.StructType,
