@@ -31,6 +31,51 @@ def parsed_patches(patches: DataFrame, ids: DataFrame | None = None) -> DataFram
                           J.parse_doc("data").alias("doc"))
 
 
+def patch_facts(parsed: DataFrame) -> DataFrame:
+    """Everything the reports read from a patch document, extracted in one pass.
+
+    Columns: patch_id, order_request_id, created_at, ``tests`` (the
+    sub-products array as structs of test_offering_name and test_status;
+    NULL unless the value is a JSON array) and ``mentions`` (the report
+    fields the patch mentions, as structs of field, value and value2; NULL
+    when the document did not parse).  Jobs that need both test lines and
+    field mentions of many patches checkpoint this narrow projection instead
+    of parsing the JSON text twice.
+    """
+    doc = F.col("doc")
+    items = F.transform(J.array_at(doc, J.SUB_PRODUCTS), lambda item: F.struct(
+        J.text_at(item, "$.test_offering_name").alias("test_offering_name"),
+        J.text_at(item, "$.test_status").alias("test_status")))
+    entries = F.array(
+        F.struct(F.lit("specimen").alias("field"), J.has_path(doc, J.SPECIMEN).alias("present"),
+                 J.text_at(doc, J.SPECIMEN_BARCODE).alias("value"),
+                 J.text_at(doc, J.SPECIMEN_COLLECTION_DATE).alias("value2")),
+        F.struct(F.lit("raw_panel_code").alias("field"), J.has_path(doc, J.RAW_PANEL_CODE).alias("present"),
+                 J.text_at(doc, J.RAW_PANEL_CODE).alias("value"), F.lit(None).cast("string").alias("value2")),
+        F.struct(F.lit("status").alias("field"), J.has_path(doc, J.STATUS_NAME).alias("present"),
+                 J.text_at(doc, J.STATUS_NAME).alias("value"), F.lit(None).cast("string").alias("value2")))
+    present = F.transform(F.filter(entries, lambda e: e["present"]), lambda e: F.struct(
+        e["field"].alias("field"), e["value"].alias("value"), e["value2"].alias("value2")))
+    return parsed.select(F.col("id").alias("patch_id"), "order_request_id", "created_at",
+                         items.alias("tests"), F.when(doc.isNotNull(), present).alias("mentions"))
+
+
+def lines_of(facts: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Test lines of :func:`patch_facts` rows (see :func:`test_lines`)."""
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    return (facts.where(F.col("tests").isNotNull())
+            .select("patch_id", "order_request_id", explode("tests").alias("position", "_t"))
+            .select("patch_id", "order_request_id", "position",
+                    F.col("_t.test_offering_name").alias("test_offering_name"),
+                    F.col("_t.test_status").alias("test_status")))
+
+
+def mentions_of(facts: DataFrame) -> DataFrame:
+    """Field mentions of :func:`patch_facts` rows (see :func:`field_mentions`)."""
+    return (facts.select("order_request_id", "patch_id", "created_at", F.explode("mentions").alias("_e"))
+            .select("order_request_id", "_e.field", "patch_id", "created_at", "_e.value", "_e.value2"))
+
+
 def test_lines(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per element of each patch's ``order_product.sub_products`` array.
 
@@ -39,14 +84,7 @@ def test_lines(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
     ``keep_empty`` a patch with an empty array gives one row with NULL
     position, which records that the request has an array patch.
     """
-    arr = J.array_at(F.col("doc"), J.SUB_PRODUCTS)
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    lines = parsed.where(arr.isNotNull()).select(
-        F.col("id").alias("patch_id"), "order_request_id", explode(arr).alias("position", "_item"))
-    return lines.select(
-        "patch_id", "order_request_id", "position",
-        J.text_at(F.col("_item"), "$.test_offering_name").alias("test_offering_name"),
-        J.text_at(F.col("_item"), "$.test_status").alias("test_status"))
+    return lines_of(patch_facts(parsed), keep_empty)
 
 
 def current_test_lines(lines: DataFrame) -> DataFrame:
@@ -67,7 +105,11 @@ def latest_tests(parsed: DataFrame) -> DataFrame:
     statuses are kept; NULL statuses are skipped.  Requests whose array
     patches are all empty get NULL lists.
     """
-    lines = test_lines(parsed, keep_empty=True)
+    return tests_of_lines(test_lines(parsed, keep_empty=True))
+
+
+def tests_of_lines(lines: DataFrame) -> DataFrame:
+    """:func:`latest_tests` from test lines taken with ``keep_empty``."""
     kept = current_test_lines(lines.where(F.col("position").isNotNull()))
     empty = lines.where(F.col("position").isNull())
     return kept.unionByName(empty).groupBy("order_request_id").agg(
@@ -100,19 +142,7 @@ def field_mentions(parsed: DataFrame) -> DataFrame:
     external_identifiers object), 'status' (key display_name of the status
     object).  A key counts even when its value is JSON null.
     """
-    doc = F.col("doc")
-    entries = F.array(
-        F.struct(F.lit("specimen").alias("field"), J.has_path(doc, J.SPECIMEN).alias("present"),
-                 J.text_at(doc, J.SPECIMEN_BARCODE).alias("value"),
-                 J.text_at(doc, J.SPECIMEN_COLLECTION_DATE).alias("value2")),
-        F.struct(F.lit("raw_panel_code").alias("field"), J.has_path(doc, J.RAW_PANEL_CODE).alias("present"),
-                 J.text_at(doc, J.RAW_PANEL_CODE).alias("value"), F.lit(None).cast("string").alias("value2")),
-        F.struct(F.lit("status").alias("field"), J.has_path(doc, J.STATUS_NAME).alias("present"),
-                 J.text_at(doc, J.STATUS_NAME).alias("value"), F.lit(None).cast("string").alias("value2")))
-    return (parsed.where(doc.isNotNull())
-            .select("order_request_id", F.col("id").alias("patch_id"), "created_at",
-                    F.explode(F.filter(entries, lambda e: e["present"])).alias("_e"))
-            .select("order_request_id", "_e.field", "patch_id", "created_at", "_e.value", "_e.value2"))
+    return mentions_of(patch_facts(parsed))
 
 
 def current_fields(parsed: DataFrame) -> DataFrame:

@@ -256,15 +256,19 @@ def request_profile(t: Tables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """One enriched row per request: clinic, product, change-log state, author, tests, conversion.
 
     The current status, specimen barcode and panel code come from the newest
-    patch mentioning each field, the highest patch id among tied ones.
+    patch mentioning each field, the highest patch id among tied ones.  The
+    change log is parsed once; its extracted facts are checkpointed and feed
+    both the test lists and the current fields.
     """
-    parsed = CL.parsed_patches(t.patches)
-    current = keep_group_max(CL.current_fields(parsed), ["order_request_id", "field"], "patch_id")
+    checkpoint_root(t.spark)
+    facts = CL.patch_facts(CL.parsed_patches(t.patches)).checkpoint(eager=True)
+    newest = keep_group_max(CL.mentions_of(facts), ["order_request_id", "field"], "created_at")
+    current = keep_group_max(newest, ["order_request_id", "field"], "patch_id")
     fields = current.groupBy(F.col("order_request_id").alias("id")).agg(
         F.max(F.when(F.col("field") == "status", F.col("value"))).alias("status"),
         F.max(F.when(F.col("field") == "specimen", F.col("value"))).alias("specimen_barcode"),
         F.max(F.when(F.col("field") == "raw_panel_code", F.col("value"))).alias("raw_panel_code"))
-    tests = _by_id(CL.latest_tests(parsed))
+    tests = _by_id(CL.tests_of_lines(CL.lines_of(facts, keep_empty=True)))
     authors = _by_id(CL.first_patch_author(t.patches, t.users)).select(
         "id", F.col("email").alias("first_author_email"))
     transfers = CL.kit_transfer_counts(t.requests, t.patches, cfg).select("id", "transfer_patches")

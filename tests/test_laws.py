@@ -160,3 +160,29 @@ def test_extract_rejects_a_wrong_schema(spark, sf001, scratch):
     bad = spark.read.parquet(f"{sf001}/requests.parquet").withColumn("clinic_id", F.col("clinic_id").cast("string"))
     with pytest.raises(SchemaMismatch):
         snapshot(bad, "requests", f"{scratch}/y")
+
+
+def test_request_profile_composes_the_per_request_queries(spark, sf001):
+    from ordecho.plans import changelog as CL
+
+    profile = Q.request_profile(spark, sf001)
+    requests = spark.read.parquet(f"{sf001}/requests.parquet")
+    current = Q.request_current_fields(spark, sf001)
+    newest = current.groupBy("order_request_id", "field").agg(F.max("patch_id").alias("patch_id"))
+    fields = current.join(newest, ["order_request_id", "field", "patch_id"]).groupBy(
+        F.col("order_request_id").alias("id")).pivot("field", ["status", "specimen", "raw_panel_code"]).agg(
+        F.first("value")).withColumnRenamed("specimen", "specimen_barcode")
+    tests = CL.latest_tests(CL.parsed_patches(spark.read.parquet(f"{sf001}/patches.parquet"))).withColumnRenamed(
+        "order_request_id", "id")
+    authors = Q.first_patch_author(spark, sf001).select(F.col("order_request_id").alias("id"),
+                                                        F.col("email").alias("first_author_email"))
+    products = spark.read.parquet(f"{sf001}/products.parquet").select(
+        F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    clinics = spark.read.parquet(f"{sf001}/clinics.parquet").select(
+        F.col("id").alias("clinic_id"), F.col("name").alias("clinic_name"))
+    want = (requests.select("id", "product_id", "clinic_id", "created_at")
+            .join(products, "product_id", "left").join(clinics, "clinic_id", "left")
+            .join(Q.kit_transfer_counts(spark, sf001).select("id", "transfer_patches"), "id", "left")
+            .join(authors, "id", "left").join(tests, "id", "left").join(fields, "id", "left")
+            .join(Q.request_conversion(spark, sf001).select("id", "converted", "orders"), "id", "left"))
+    assert spark_rows(profile) == spark_rows(want.select(*profile.columns))
