@@ -2,10 +2,10 @@
 
 A plain ``lag(...).over(Window.partitionBy(key))`` sends every row of a key to
 one task, so one hot identity (a placeholder patient, say) becomes one huge
-window partition.  These operators split each key's sequence into day buckets:
-the ordered window runs per (key, bucket), and only one summary row per
-(key, bucket) crosses buckets, in a window whose size is bounded by the number
-of distinct days rather than by the data volume.
+window partition.  These operators split each key's sequence into time
+buckets (hours by default): the ordered window runs per (key, bucket), and only
+one summary row per (key, bucket) crosses buckets, in a window whose size is
+bounded by the number of distinct hours rather than by the data volume.
 """
 
 from __future__ import annotations
@@ -14,16 +14,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def hour_bucket(ts: str) -> Column:
+    """The UTC hour of ``ts``: the default bucket, monotone in time order."""
+    return F.date_trunc("hour", F.col(ts))
+
+
 def neighbours_in_group(df: DataFrame, key: str, ts: str, tiebreak: str,
                         bucket: Column | None = None, index: bool = False) -> DataFrame:
     """Add ``prev`` and ``next`` structs (ts, tiebreak) of each row's neighbours.
 
     Rows of one ``key`` are ordered by (ts, tiebreak); ``bucket`` must be
-    monotone in that order (default: the UTC date of ``ts``).  ``prev`` is
+    monotone in that order (default: the UTC hour of ``ts``).  ``prev`` is
     NULL for a key's first row and ``next`` for its last.  With ``index`` the
     1-based place of the row in its key is added as ``seq_index``.
     """
-    bucket = F.to_date(F.col(ts)) if bucket is None else bucket
+    bucket = hour_bucket(ts) if bucket is None else bucket
     point = F.struct(F.col(ts).alias("ts"), F.col(tiebreak).alias("id"))
     rows = df.withColumn("_bucket", bucket).withColumn("_point", point)
     w = Window.partitionBy(key, "_bucket").orderBy(ts, tiebreak)
@@ -57,9 +62,9 @@ def running_last_marked(df: DataFrame, key: str, ts: str, tiebreak: str, marked:
 
     ``carried`` must be a struct whose first field grows with the order (for
     example the row's sequence index), so the maximum is the latest.  Split by
-    day buckets like :func:`neighbours_in_group`.
+    time buckets like :func:`neighbours_in_group`.
     """
-    bucket = F.to_date(F.col(ts)) if bucket is None else bucket
+    bucket = hour_bucket(ts) if bucket is None else bucket
     rows = df.withColumn("_bucket", bucket).withColumn("_mark", F.when(marked, carried))
     w = (Window.partitionBy(key, "_bucket").orderBy(ts, tiebreak)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

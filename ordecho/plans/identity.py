@@ -4,7 +4,7 @@ chains, gap distributions and group sizes.
 These read every named request, so one identity (a placeholder patient, say)
 may hold a large share of all rows.  Sequences are computed with
 :func:`ordecho.operators.sequence.neighbours_in_group`, which splits every
-identity into day buckets; group sizes and spans are partial (map-side)
+identity into hour buckets; group sizes and spans are partial (map-side)
 aggregates, so no task ever holds a whole identity.
 """
 
@@ -52,7 +52,7 @@ def request_chains(requests: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> D
 
     A request starts a chain when it is its identity's first or its rounded
     gap exceeds the limit.  The chain of every row is the latest chain start
-    at or before it, found with a running maximum split by day buckets.
+    at or before it, found with a running maximum split by hour buckets.
     """
     prev = previous_request(requests, with_index=True)
     starts = F.col("prev_id").isNull() | (F.col("gap_days") > cfg.max_gap_days)
