@@ -31,6 +31,18 @@ def parsed_patches(patches: DataFrame, ids: DataFrame | None = None) -> DataFram
                           J.parse_doc("data").alias("doc"))
 
 
+def _field_entries(doc):
+    """One struct per report field: its name, whether the patch mentions it, and its values."""
+    return F.array(
+        F.struct(F.lit("specimen").alias("field"), J.has_path(doc, J.SPECIMEN).alias("present"),
+                 J.text_at(doc, J.SPECIMEN_BARCODE).alias("value"),
+                 J.text_at(doc, J.SPECIMEN_COLLECTION_DATE).alias("value2")),
+        F.struct(F.lit("raw_panel_code").alias("field"), J.has_path(doc, J.RAW_PANEL_CODE).alias("present"),
+                 J.text_at(doc, J.RAW_PANEL_CODE).alias("value"), F.lit(None).cast("string").alias("value2")),
+        F.struct(F.lit("status").alias("field"), J.has_path(doc, J.STATUS_NAME).alias("present"),
+                 J.text_at(doc, J.STATUS_NAME).alias("value"), F.lit(None).cast("string").alias("value2")))
+
+
 def patch_facts(parsed: DataFrame) -> DataFrame:
     """Everything the reports read from a patch document, extracted in one pass.
 
@@ -46,15 +58,7 @@ def patch_facts(parsed: DataFrame) -> DataFrame:
     items = F.transform(J.array_at(doc, J.SUB_PRODUCTS), lambda item: F.struct(
         J.text_at(item, "$.test_offering_name").alias("test_offering_name"),
         J.text_at(item, "$.test_status").alias("test_status")))
-    entries = F.array(
-        F.struct(F.lit("specimen").alias("field"), J.has_path(doc, J.SPECIMEN).alias("present"),
-                 J.text_at(doc, J.SPECIMEN_BARCODE).alias("value"),
-                 J.text_at(doc, J.SPECIMEN_COLLECTION_DATE).alias("value2")),
-        F.struct(F.lit("raw_panel_code").alias("field"), J.has_path(doc, J.RAW_PANEL_CODE).alias("present"),
-                 J.text_at(doc, J.RAW_PANEL_CODE).alias("value"), F.lit(None).cast("string").alias("value2")),
-        F.struct(F.lit("status").alias("field"), J.has_path(doc, J.STATUS_NAME).alias("present"),
-                 J.text_at(doc, J.STATUS_NAME).alias("value"), F.lit(None).cast("string").alias("value2")))
-    present = F.transform(F.filter(entries, lambda e: e["present"]), lambda e: F.struct(
+    present = F.transform(F.filter(_field_entries(doc), lambda e: e["present"]), lambda e: F.struct(
         e["field"].alias("field"), e["value"].alias("value"), e["value2"].alias("value2")))
     return parsed.select(F.col("id").alias("patch_id"), "order_request_id", "created_at",
                          items.alias("tests"), F.when(doc.isNotNull(), present).alias("mentions"))
@@ -84,7 +88,14 @@ def test_lines(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
     ``keep_empty`` a patch with an empty array gives one row with NULL
     position, which records that the request has an array patch.
     """
-    return lines_of(patch_facts(parsed), keep_empty)
+    arr = J.array_at(F.col("doc"), J.SUB_PRODUCTS)
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    lines = parsed.where(arr.isNotNull()).select(
+        F.col("id").alias("patch_id"), "order_request_id", explode(arr).alias("position", "_item"))
+    return lines.select(
+        "patch_id", "order_request_id", "position",
+        J.text_at(F.col("_item"), "$.test_offering_name").alias("test_offering_name"),
+        J.text_at(F.col("_item"), "$.test_status").alias("test_status"))
 
 
 def current_test_lines(lines: DataFrame) -> DataFrame:
@@ -142,7 +153,11 @@ def field_mentions(parsed: DataFrame) -> DataFrame:
     external_identifiers object), 'status' (key display_name of the status
     object).  A key counts even when its value is JSON null.
     """
-    return mentions_of(patch_facts(parsed))
+    doc = F.col("doc")
+    return (parsed.where(doc.isNotNull())
+            .select("order_request_id", F.col("id").alias("patch_id"), "created_at",
+                    F.explode(F.filter(_field_entries(doc), lambda e: e["present"])).alias("_e"))
+            .select("order_request_id", "_e.field", "patch_id", "created_at", "_e.value", "_e.value2"))
 
 
 def current_fields(parsed: DataFrame) -> DataFrame:
