@@ -98,3 +98,39 @@ def group_sizes(requests: DataFrame) -> DataFrame:
         F.col("ikey.first").alias("first_name_key"), F.col("ikey.last").alias("last_name_key"),
         F.col("ikey.dob").alias("patient_dob"), F.col("ikey.part").alias("product_id"),
         "requests", "first_created_at", "last_created_at", "clinics")
+
+
+LOOSE_COLLATION = "UNICODE_CI_AI"
+
+
+def loose_name(col: str):
+    """A name compared without surrounding blanks, case or accents (ICU collation)."""
+    return F.collate(F.trim(F.col(col)), LOOSE_COLLATION)
+
+
+def normalized_identity_groups(requests: DataFrame) -> DataFrame:
+    """Identities that only match once blanks, case and accents are ignored.
+
+    Named requests are grouped by (loose first name, loose last name, birth
+    date, product), where a loose name is trimmed and compared with the
+    case- and accent-insensitive Unicode collation, so NFC and NFD spellings,
+    'Ann ' and 'ANN' fall together.  Groups holding more than one exact
+    identity key are the re-orders the exact key misses.  One row per such
+    group: a representative first and last name (the smallest trimmed,
+    lower-cased spelling), birth date, product, exact_keys, requests and the
+    time span.  All aggregates are partial, so a hot group never sits in one
+    task.
+    """
+    base = named_requests(requests).select(
+        "created_at", identity_key().alias("ikey"),
+        F.struct(loose_name("patient_first_name").alias("first"), loose_name("patient_last_name").alias("last"),
+                 F.col("patient_dob").alias("dob"), F.col("product_id").alias("part")).alias("nkey"),
+        F.lower(F.trim("patient_first_name")).alias("_first"), F.lower(F.trim("patient_last_name")).alias("_last"))
+    return (base.groupBy("nkey").agg(
+                F.min("_first").alias("first_name"), F.min("_last").alias("last_name"),
+                F.count_distinct("ikey").alias("exact_keys"), F.count(F.lit(1)).alias("requests"),
+                F.min("created_at").alias("first_created_at"), F.max("created_at").alias("last_created_at"))
+            .where(F.col("exact_keys") > 1)
+            .select("first_name", "last_name", F.col("nkey.dob").alias("patient_dob"),
+                    F.col("nkey.part").alias("product_id"), "exact_keys", "requests", "first_created_at",
+                    "last_created_at"))

@@ -254,6 +254,11 @@ def identity_group_sizes(spark: SparkSession, root: str) -> DataFrame:
     return ID.group_sizes(_tables(spark, root).requests)
 
 
+def normalized_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Identity groups that merge only when blanks, case and accents are ignored."""
+    return ID.normalized_identity_groups(_tables(spark, root).requests)
+
+
 def request_exclusions(spark: SparkSession, root: str) -> DataFrame:
     """Requests detection can never report, with the reason."""
     t = _tables(spark, root)

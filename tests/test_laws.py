@@ -186,3 +186,22 @@ def test_request_profile_composes_the_per_request_queries(spark, sf001):
             .join(authors, "id", "left").join(tests, "id", "left").join(fields, "id", "left")
             .join(Q.request_conversion(spark, sf001).select("id", "converted", "orders"), "id", "left"))
     assert spark_rows(profile) == spark_rows(want.select(*profile.columns))
+
+
+
+def test_normalized_identity_groups(spark):
+    import unicodedata
+
+    from ordecho.plans.identity import normalized_identity_groups
+    from tests.build import request, tables
+
+    # Made-up patients: one spelled four ways (NFC, NFD, upper case with a blank, plain), one
+    # spelled the same way twice, and one whose spellings differ by case only.
+    rows = [request(1, "José", "Díaz", "02-01 09:00"),
+            request(2, unicodedata.normalize("NFD", "José"), "Díaz", "02-02 09:00"),
+            request(3, "JOSE ", "DIAZ", "02-03 09:00"), request(4, "jose", "diaz", "02-04 09:00"),
+            request(5, "Ann", "Lee", "02-05 09:00"), request(6, "Ann", "Lee", "02-06 09:00"),
+            request(7, "Bo", "Ma", "02-07 09:00"), request(8, "BO", "MA", "02-08 09:00")]
+    got = [(r["first_name"], r["last_name"], r["exact_keys"], r["requests"])
+           for r in normalized_identity_groups(tables(spark, requests=rows).requests).collect()]
+    assert got == [("jose", "diaz", 4, 4)]
