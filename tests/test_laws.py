@@ -205,3 +205,16 @@ def test_normalized_identity_groups(spark):
     got = [(r["first_name"], r["last_name"], r["exact_keys"], r["requests"])
            for r in normalized_identity_groups(tables(spark, requests=rows).requests).collect()]
     assert got == [("jose", "diaz", 4, 4)]
+
+
+def test_stored_partition_files_hold_rows_in_position_order(spark, sf001, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    store = f"{scratch}/store"
+    Q.monthly_duplicate_report(spark, sf001, output=store)
+    for folder in glob.glob(f"{store}/report_date=*"):
+        files = sorted(glob.glob(f"{folder}/part-*.parquet"))
+        positions = [p for f in files for p in pq.read_table(f, columns=["position"]).column(0).to_pylist()]
+        assert positions == list(range(1, len(positions) + 1)), folder
