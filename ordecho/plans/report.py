@@ -39,6 +39,16 @@ NAME_COLUMNS = ["patient_first_name", "patient_last_name"]
 COLOR_COLUMNS = ["row_color", "order_flow_color", "tkpc_color", "converted_color", "order_sample_count_color"]
 
 
+def column_reindex(df: DataFrame, fields: T.StructType) -> DataFrame:
+    """``df`` with exactly the columns of ``fields``, in that order.
+
+    Unlisted columns are dropped and missing ones added as typed NULLs.
+    """
+    present = set(df.columns)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in present
+                       else F.lit(None).cast(f.dataType).alias(f.name) for f in fields.fields])
+
+
 def report_order() -> list[Column]:
     """Product, last name, first name (case-folded), newest first, then id."""
     return [F.col("product_id").asc(), F.lower("patient_last_name").asc(), F.lower("patient_first_name").asc(),
@@ -228,12 +238,12 @@ DISPLAY_SCHEMA = _display_schema()
 
 
 def stored_rows(t: Tables, dates: list[dt.date], cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Formatted and highlighted rows of ``dates`` as they are stored."""
-    return display_rows(with_positions(report_rows(t, dates, cfg)), cfg)
+    """Formatted and highlighted rows of ``dates`` as they are stored, in the store's column order."""
+    return column_reindex(display_rows(with_positions(report_rows(t, dates, cfg)), cfg), DISPLAY_SCHEMA)
 
 
 def store_report_dates(t: Tables, store: str, dates: list[dt.date], cfg: ReportConfig = DEFAULT_CONFIG,
-                       run_id: str | None = None, chunk_days: int = 31) -> DataFrame:
+                       run_id: str | None = None, chunk_days: int = 31, fmt: str = "parquet") -> DataFrame:
     """Compute the stored report of ``dates``, replace their partitions, read them back.
 
     Without ``run_id`` all dates are computed in one job.  With it, dates run
@@ -245,11 +255,11 @@ def store_report_dates(t: Tables, store: str, dates: list[dt.date], cfg: ReportC
         raise ValueError("the dated store holds the report without patient names")
     if dates:
         if run_id is None:
-            RS.write_dates(stored_rows(t, dates, cfg), store, dates, presorted=True)
+            RS.write_dates(stored_rows(t, dates, cfg), store, dates, presorted=True, fmt=fmt)
         else:
             RS.run_in_chunks(t.spark, store, sorted(dates), run_id, lambda chunk: stored_rows(t, chunk, cfg),
-                             chunk_days, presorted=True)
-    return RS.read_dates(t.spark, store, DISPLAY_SCHEMA, dates)
+                             chunk_days, presorted=True, fmt=fmt)
+    return RS.read_dates(t.spark, store, DISPLAY_SCHEMA, dates, fmt=fmt)
 
 
 def request_profile(t: Tables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -370,11 +370,12 @@ def row_highlights(spark: SparkSession, root: str, report_date: dt.date = REPORT
 
 
 def daily_duplicate_report(spark: SparkSession, root: str, year: int = 2024, month: int = 2, day: int = 15,
-                           output: str | None = None, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Build, store and read back the formatted report partition of one date."""
+                           output: str | None = None, cfg: ReportConfig = DEFAULT_CONFIG,
+                           fmt: str = "parquet") -> DataFrame:
+    """Build, store and read back the formatted report partition of one date (Parquet or CSV)."""
     report_date = RS.validate_date(year, month, day)
     store = output or scratch_dir(spark, "daily-report")
-    return RP.store_report_dates(_tables(spark, root), store, [report_date], cfg, run_id=None)
+    return RP.store_report_dates(_tables(spark, root), store, [report_date], cfg, run_id=None, fmt=fmt)
 
 
 def monthly_duplicate_report(spark: SparkSession, root: str, year: int = 2024, month: int = 2,

@@ -38,14 +38,24 @@ def validate_date(year: int, month: int, day: int) -> dt.date:
     return dt.date(int(year), int(month), int(day))
 
 
+# Writer/reader options per store format; CSV keeps a header line and full
+# microsecond timestamps.
+FORMATS = {
+    "parquet": {},
+    "csv": {"header": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+            "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+}
+
+
 def write_dates(df: DataFrame, store: str, dates: Iterable[dt.date], order_col: str = "position",
-                presorted: bool = False) -> None:
+                presorted: bool = False, fmt: str = "parquet") -> None:
     """Replace the partitions of ``dates`` in ``store`` with the rows of ``df``.
 
     ``df`` has a ``report_date`` column; rows of other dates are ignored.
     Dates without rows get an empty partition.  ``presorted`` says the rows
     are already range-partitioned by (report_date, ``order_col``), as the
     position operator leaves them, so only the in-task sort is kept.
+    ``fmt`` is 'parquet' or 'csv' (with a header line, for spreadsheet users).
     """
     dates = sorted(set(dates))
     if not dates:
@@ -54,14 +64,14 @@ def write_dates(df: DataFrame, store: str, dates: Iterable[dt.date], order_col:
     rows = df.where(F.col("report_date").isin(dates))
     ranged = rows if presorted else rows.repartitionByRange("report_date", order_col)
     (ranged.sortWithinPartitions("report_date", order_col)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_date").parquet(store))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**FORMATS[fmt])
+     .partitionBy("report_date").format(fmt).save(store))
     present = {r[0] for r in rows.select("report_date").distinct().collect()}
     body = T.StructType([f for f in df.schema.fields if f.name != "report_date"])
 
     def clear(d: dt.date) -> None:
-        (spark.createDataFrame([], body).coalesce(1).write.mode("overwrite")
-         .parquet(f"{store.rstrip('/')}/report_date={d.isoformat()}"))
+        (spark.createDataFrame([], body).coalesce(1).write.mode("overwrite").options(**FORMATS[fmt])
+         .format(fmt).save(f"{store.rstrip('/')}/report_date={d.isoformat()}"))
 
     # Each empty date is one small write job; they are independent, so they
     # are submitted together (Spark runs jobs of several driver threads).
@@ -71,11 +81,11 @@ def write_dates(df: DataFrame, store: str, dates: Iterable[dt.date], order_col:
 
 
 def read_dates(spark: SparkSession, store: str, schema: T.StructType,
-               dates: Iterable[dt.date] | None = None) -> DataFrame:
+               dates: Iterable[dt.date] | None = None, fmt: str = "parquet") -> DataFrame:
     """Stored rows, optionally of some dates only (partition pruning)."""
     if not path_exists(spark, store):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(store)
+    df = spark.read.schema(schema).options(**FORMATS[fmt]).format(fmt).load(store)
     if dates is not None:
         df = df.where(F.col("report_date").isin(sorted(set(dates))))
     return df.select(*schema.fieldNames())
@@ -99,7 +109,7 @@ def record_dates(spark: SparkSession, store: str, run_id: str, dates: Iterable[d
 
 def run_in_chunks(spark: SparkSession, store: str, dates: list[dt.date], run_id: str,
                   build: Callable[[list[dt.date]], DataFrame], chunk_days: int = 31,
-                  presorted: bool = False) -> list[dt.date]:
+                  presorted: bool = False, fmt: str = "parquet") -> list[dt.date]:
     """Compute and store ``dates`` chunk by chunk, skipping those ``run_id`` finished.
 
     ``build(chunk)`` returns the rows (with report_date and position) of the
@@ -109,11 +119,23 @@ def run_in_chunks(spark: SparkSession, store: str, dates: list[dt.date], run_id:
     todo = [d for d in dates if d not in done]
     for i in range(0, len(todo), chunk_days):
         chunk = todo[i:i + chunk_days]
-        write_dates(build(chunk), store, chunk, presorted=presorted)
+        write_dates(build(chunk), store, chunk, presorted=presorted, fmt=fmt)
         record_dates(spark, store, run_id, chunk)
     return todo
 
 
+def report_label(day: dt.date, kind: str = "sheet") -> str:
+    """Display names of a report: 'sheet' gives 2024-02-05, 'day' gives 2024-2-5,
+    'month' gives the lower-case month name (february)."""
+    if kind == "sheet":
+        return day.isoformat()
+    if kind == "day":
+        return f"{day.year}-{day.month}-{day.day}"
+    if kind == "month":
+        return day.strftime("%B").lower()
+    raise ValueError(f"unknown label kind {kind!r}")
+
+
 def month_report_dates(year: int, month: int, today: dt.date) -> list[dt.date]:
     """Days of the month, newest first; the current month stops at yesterday.
 

@@ -104,3 +104,31 @@ def test_month_report_dates():
         validate_date(2024, 2, 30)
     with pytest.raises(ValueError):
         month_report_dates(2024, 13, dt.date(2024, 3, 5))
+
+
+def test_report_labels():
+    from ordecho.sources.report_store import report_label
+
+    day = dt.date(2024, 2, 5)
+    assert (report_label(day), report_label(day, "day"), report_label(day, "month")) == (
+        "2024-02-05", "2024-2-5", "february")
+
+
+def test_column_reindex_orders_drops_and_adds(spark):
+    from pyspark.sql import types as T
+
+    df = spark.createDataFrame([(1, "x", 2.0)], "a bigint, b string, extra double")
+    fields = T.StructType([T.StructField("b", T.StringType()), T.StructField("a", T.LongType()),
+                           T.StructField("missing", T.DateType())])
+    out = RP.column_reindex(df, fields)
+    assert out.schema == fields
+    assert tuple(out.first()) == ("x", 1, None)
+
+
+def test_csv_store_round_trip(spark, sf0001, scratch):
+    from ordecho import queries as Q
+    from tests.compare import spark_rows
+
+    parquet = Q.daily_duplicate_report(spark, sf0001, output=f"{scratch}/p")
+    csv = Q.daily_duplicate_report(spark, sf0001, output=f"{scratch}/c", fmt="csv")
+    assert spark_rows(csv) == spark_rows(parquet)
