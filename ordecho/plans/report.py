@@ -293,3 +293,39 @@ def request_profile(t: Tables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
             .select("id", "product_id", "product_name", "clinic_id", "clinic_name", "created_at",
                     "transfer_patches", "first_author_email", "test_offering_names", "test_statuses",
                     "status", "specimen_barcode", "raw_panel_code", "converted", "orders"))
+
+
+WATERMARK_SCHEMA = T.StructType([T.StructField("watermark", T.LongType()), T.StructField("run_at", T.TimestampType())])
+
+
+def stored_watermark(spark, path: str) -> int | None:
+    """The highest request id already processed, or None before the first run."""
+    if not RS.path_exists(spark, path):
+        return None
+    got = spark.read.schema(WATERMARK_SCHEMA).parquet(path).agg(F.max("watermark")).first()[0]
+    return None if got is None else int(got)
+
+
+def catch_up(t: Tables, store: str, watermark_path: str, first: dt.date, last: dt.date,
+             cfg: ReportConfig = DEFAULT_CONFIG, initial_watermark: int | None = None) -> list[dt.date]:
+    """Rerun the stored reports whose input changed since the last run.
+
+    New requests are those above the stored watermark (or ``initial_watermark``
+    on the first run); every report date in [first, last] whose lookback holds
+    one of them is recomputed and its partition replaced.  Only then is the
+    new watermark (the highest request id seen) appended, so a stop before
+    that point reruns the same dates next time.  Returns the rerun dates.
+    """
+    spark = t.spark
+    watermark = stored_watermark(spark, watermark_path)
+    if watermark is None:
+        watermark = -1 if initial_watermark is None else initial_watermark
+    top = t.requests.agg(F.max("id")).first()[0]
+    dates = sorted(r["report_date"] for r in DET.rerun_dates(t.requests, watermark, cfg).where(
+        F.col("report_date").between(F.lit(first), F.lit(last))).collect())
+    if dates:
+        store_report_dates(t, store, dates, cfg)
+    if top is not None and top > watermark:
+        spark.createDataFrame([(int(top), dt.datetime.now(dt.timezone.utc))], WATERMARK_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(watermark_path)
+    return dates

@@ -126,6 +126,19 @@ def rerun_dates(spark: SparkSession, root: str, watermark: int | None = None,
     return DET.rerun_dates(t.requests, watermark, cfg)
 
 
+def rerun_changed_dates(spark: SparkSession, root: str, output: str, watermark_path: str,
+                        first: dt.date = HISTORY_FIRST, last: dt.date = HISTORY_LAST,
+                        cfg: ReportConfig = DEFAULT_CONFIG) -> list[dt.date]:
+    """Rerun the stored daily reports that new or late requests affect, then advance the watermark.
+
+    The first run starts from the requests created before ``MONTH_FIRST``
+    as already processed.
+    """
+    t = _tables(spark, root)
+    initial = default_watermark(t.requests, MONTH_FIRST)
+    return RP.catch_up(t, output, watermark_path, first, last, cfg, initial_watermark=initial)
+
+
 def default_watermark(requests: DataFrame, before: dt.date) -> int:
     """Largest id among requests created before ``before`` (-1 when none)."""
     lo, _ = day_bounds(before, before)

@@ -218,3 +218,24 @@ def test_stored_partition_files_hold_rows_in_position_order(spark, sf001, scratc
         files = sorted(glob.glob(f"{folder}/part-*.parquet"))
         positions = [p for f in files for p in pq.read_table(f, columns=["position"]).column(0).to_pylist()]
         assert positions == list(range(1, len(positions) + 1)), folder
+
+
+def test_catch_up_reruns_changed_dates_then_advances_the_watermark(spark, scratch):
+    from ordecho.plans import report as RP
+    from tests.build import request, tables
+
+    store, mark = f"{scratch}/store", f"{scratch}/watermark"
+    first, last = dt.date(2024, 2, 1), dt.date(2024, 2, 29)
+    old = [request(1, "Ann", "Lee", "02-10 09:00"), request(2, "Ann", "Lee", "02-12 09:00")]
+    t = tables(spark, requests=old)
+    done = RP.catch_up(t, store, mark, first, last)
+    assert done[0] == dt.date(2024, 2, 10) and done[-1] == dt.date(2024, 2, 29)
+    assert RP.stored_watermark(spark, mark) == 2
+    assert RP.catch_up(t, store, mark, first, last) == []
+    # A late, backdated request (higher id, earlier time) reruns only the dates whose window holds it.
+    t2 = tables(spark, requests=old + [request(3, "Ann", "Lee", "02-11 00:00")])
+    assert RP.catch_up(t2, store, mark, first, last) == [dt.date(2024, 2, 11) + dt.timedelta(days=i)
+                                                        for i in range(19)]
+    assert RP.stored_watermark(spark, mark) == 3
+    stored = RS.read_dates(spark, store, RP.DISPLAY_SCHEMA, [dt.date(2024, 2, 12)])
+    assert stored.count() == 3
