@@ -102,21 +102,42 @@ def daily_duplicate_counts(spark: SparkSession, root: str, first: dt.date = MONT
                 F.count_distinct(F.when(F.col("converted"), F.col("id"))).alias("converted_requests")))
 
 
-def clinic_duplicate_rates(spark: SparkSession, root: str, first: dt.date = MONTH_FIRST,
-                           last: dt.date = MONTH_LAST, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per clinic: named requests created in the period and the share reported in it."""
+def _reported_named(spark: SparkSession, root: str, first: dt.date, last: dt.date,
+                    cfg: ReportConfig) -> DataFrame:
+    """Named requests with a clinic created in [first, last], flagged when reported in that range."""
     t = _tables(spark, root)
     reported = RP.Detection(t, _dates(first, last), cfg).refined.select("id").distinct()
     lo, hi = day_bounds(first, last)
     named = (t.requests.where((F.col("created_at") >= lo) & (F.col("created_at") < hi) & is_named()
                               & F.col("clinic_id").isNotNull())
-             .select("id", "clinic_id"))
-    flagged = named.join(reported.withColumn("_rep", F.lit(1)), "id", "left")
+             .select("id", "clinic_id", "created_at"))
+    return named.join(reported.withColumn("_rep", F.lit(1)), "id", "left")
+
+
+def clinic_duplicate_rates(spark: SparkSession, root: str, first: dt.date = MONTH_FIRST,
+                           last: dt.date = MONTH_LAST, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per clinic: named requests created in the period and the share reported in it."""
+    flagged = _reported_named(spark, root, first, last, cfg)
     return flagged.groupBy("clinic_id").agg(
         F.count(F.lit(1)).alias("named_requests"), F.count("_rep").alias("reported_requests")).withColumn(
         "duplicate_rate", F.col("reported_requests").cast("double") / F.col("named_requests"))
 
 
+def clinic_duplicate_trend(spark: SparkSession, root: str, first: dt.date = MONTH_FIRST,
+                           last: dt.date = MONTH_LAST, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per clinic and week (Monday start, UTC): named requests created and the share reported.
+
+    A request counts as reported when it is a refined duplicate on some report
+    date of [first, last], as in clinic_duplicate_rates; weeks are clipped to
+    the range.
+    """
+    flagged = _reported_named(spark, root, first, last, cfg).withColumn(
+        "week_start", F.to_date(F.date_trunc("week", "created_at")))
+    return flagged.groupBy("clinic_id", "week_start").agg(
+        F.count(F.lit(1)).alias("named_requests"), F.count("_rep").alias("reported_requests")).withColumn(
+        "duplicate_rate", F.col("reported_requests").cast("double") / F.col("named_requests"))
+
+
 def rerun_dates(spark: SparkSession, root: str, watermark: int | None = None,
                 cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Report dates whose lookback holds a named request with id above the watermark."""

@@ -239,3 +239,13 @@ def test_catch_up_reruns_changed_dates_then_advances_the_watermark(spark, scratc
     assert RP.stored_watermark(spark, mark) == 3
     stored = RS.read_dates(spark, store, RP.DISPLAY_SCHEMA, [dt.date(2024, 2, 12)])
     assert stored.count() == 3
+
+
+def test_weekly_trend_adds_up_to_the_period_rates(spark, sf001):
+    rates = {r["clinic_id"]: (r["named_requests"], r["reported_requests"])
+             for r in Q.clinic_duplicate_rates(spark, sf001).collect()}
+    weekly = Q.clinic_duplicate_trend(spark, sf001).groupBy("clinic_id").agg(
+        F.sum("named_requests").alias("n"), F.sum("reported_requests").alias("r"))
+    assert {r["clinic_id"]: (r["n"], r["r"]) for r in weekly.collect()} == rates
+    weeks = {r[0] for r in Q.clinic_duplicate_trend(spark, sf001).select("week_start").distinct().collect()}
+    assert all(w.weekday() == 0 for w in weeks)
