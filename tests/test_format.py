@@ -132,3 +132,14 @@ def test_csv_store_round_trip(spark, sf0001, scratch):
     parquet = Q.daily_duplicate_report(spark, sf0001, output=f"{scratch}/p")
     csv = Q.daily_duplicate_report(spark, sf0001, output=f"{scratch}/c", fmt="csv")
     assert spark_rows(csv) == spark_rows(parquet)
+
+
+def test_bare_labels_without_spreadsheet_links(spark):
+    reqs = [request(1, "Ann", "Lee", "02-10 09:00", clinic=7, barcode="B1"),
+            request(2, "Ann", "Lee", "02-15 10:00", clinic=7, barcode=None)]
+    t = tables(spark, requests=reqs, clinics=[(7, "E7", "North", None)], crm_ids=[(7, 11, "X1")])
+    raw = RP.with_positions(RP.report_rows(t, [D])).drop("report_date")
+    out = {r["position"]: r for r in RP.format_report(raw, ReportConfig(for_excel=False)).collect()}
+    assert (out[2]["id"], out[2]["clinic_external_id"], out[2]["clinic_name"], out[2]["barcode"]) == (
+        "1", "E7", "North", "B1")
+    assert out[1]["barcode"] is None
