@@ -40,7 +40,9 @@ def _cell(v):
         return _cell(pd.Timestamp(v))
     if isinstance(v, dt.date):
         return v.isoformat()
-    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple)) or getattr(v, "ndim", 0) > 0:
+        return tuple(_cell(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
+    if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, bool):
         return v
