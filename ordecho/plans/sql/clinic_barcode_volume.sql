@@ -1,5 +1,7 @@
 -- Per refined duplicate of 2024-02-15 with a clinic: distinct barcodes (NULL counted once) among the
 -- clinic's named requests in the lookback window.
+-- Reads patch JSON with DuckDB, which keeps the first of repeated keys where the job keeps the
+-- last; it states the result for tables whose patches repeat no key on the paths read.
 WITH recent AS (
     SELECT *,
            max(created_at) OVER grp AS last_created_date,

@@ -1,5 +1,7 @@
 -- Per clinic: named requests created in February 2024 and how many of them are refined duplicates on
 -- some report date of February 2024.
+-- Reads patch JSON with DuckDB, which keeps the first of repeated keys where the job keeps the
+-- last; it states the result for tables whose patches repeat no key on the paths read.
 WITH dates AS (
     SELECT CAST(d AS DATE) AS report_date
     FROM generate_series(DATE '2024-02-01', DATE '2024-02-29', INTERVAL 1 DAY) g(d)

@@ -1,6 +1,8 @@
 -- Per first-pass duplicate of 2024-02-15 with an array of tests in some patch: every test ever
 -- listed, with the lines of its highest patch id, names and statuses joined with ';' in name
 -- (NULL last), patch id and array position order.
+-- Reads patch JSON with DuckDB, which keeps the first of repeated keys where the job keeps the
+-- last; it states the result for tables whose patches repeat no key on the paths read.
 WITH recent AS (
     SELECT *,
            max(created_at) OVER grp AS last_created_date,
