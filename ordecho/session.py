@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every plan needs: day boundaries are UTC, and JSON objects
 # with a repeated key keep the last value instead of failing to parse.
@@ -72,5 +72,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run."""
-    return f"{checkpoint_root(spark)}/ordecho-{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder under the shared checkpoint folder, deleted when the application ends."""
+    folder = f"{checkpoint_root(spark)}/ordecho-{purpose}-{uuid.uuid4().hex[:12]}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a scratch table and read it back.
+
+    The plan starts anew from files that all executors see, and Spark knows
+    the table's true size when it chooses between broadcast and shuffle.
+    """
+    folder = f"{scratch_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
