@@ -1,0 +1,47 @@
+"""Connected components of a large graph, by alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..session import stored
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Every node's larger neighbours move to the smallest of its neighbours and itself."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = stored(both.groupBy("a").agg(F.min("b").alias("least")), "star-least")
+    return (both.join(least, "a").where("b > a")
+            .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Every node and its smaller neighbours move to the smallest of them."""
+    least = stored(edges.groupBy("a").agg(F.min("b").alias("least")), "star-least")
+    moved = edges.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()
+
+
+def _state(edges: DataFrame) -> tuple:
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node that has an edge; ``edges`` has bigint columns a and b.
+
+    A component is named after its smallest node.  Each round is a constant
+    number of joins and aggregations over the edges, which never grow in
+    number, and the number of rounds grows with the logarithm of the graph.
+    Edges from a node to itself and repeated edges do not matter.
+    """
+    edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .distinct(), "star-edges")
+    state = _state(edges)
+    while state[0]:
+        edges = stored(_small_star(stored(_large_star(edges), "star-edges")), "star-edges")
+        before, state = state, _state(edges)
+        if state == before:
+            break
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
