@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from .textbytes import WHITE_SPACE, Texts, byte_table, chunks, mix, slice_hashes, words
+from .textbytes import WHITE_SPACE, Texts, byte_table, chunks, mix, slice_hashes, spread, words
 
 SYMBOLS = b"#*$%&|<>"
 SAMPLE_TEXTS = 2000

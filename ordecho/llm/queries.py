@@ -11,11 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, quality, simhash, toxicity
+from . import bpe, chat, decontamination, quality, simhash, toxicity, url_filter
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
 WINDOW_WORDS = 10
+BLOCKED, ALLOWED = ("net/", "example.com/de/"), ("example.net/en/", "org/fr/")
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -74,3 +75,13 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit(documents, table(spark, root, "labels").where(~held_out))
     return toxicity.with_toxicity(documents, model, score="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path, fitting rule and verdict for every page's URL."""
+    return url_filter.judge_urls(table(spark, root, "pages").select("page_id", "url"), BLOCKED, ALLOWED).drop("url")
+
+
+def chat_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged conversation that no longer one continues, as training text."""
+    return chat.format_conversations(table(spark, root, "conversations"))
