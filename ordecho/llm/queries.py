@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat, decontamination, quality, simhash, toxicity, url_filter
+from ..session import scratch_dir, stored
+from . import bpe, chat, decontamination, html_text, quality, simhash, toxicity, url_filter, warc
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
@@ -85,3 +86,24 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def chat_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every logged conversation that no longer one continues, as training text."""
     return chat.format_conversations(table(spark, root, "conversations"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    found = html_text.with_main_text(table(spark, root, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's record, after a round trip through archives."""
+    folder = f"{scratch_dir(spark, 'archives')}/pages"
+    warc.write_archives(table(spark, root, "pages"), folder)
+    records = stored(warc.read_archives(spark, folder).select("type", "record_id", "refers_to", "payload_bytes", "payload_digest"),
+                     "archive-records")
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("bigint")
+    held = records.where("type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("held_bytes"),
+                                                     F.col("payload_digest").alias("held_digest"))
+    return records.join(held, "refers_to", "left").select(
+        page("record_id").alias("page_id"), F.coalesce("held_bytes", "payload_bytes").alias("payload_bytes"),
+        F.coalesce("held_digest", "payload_digest").alias("payload_digest"), F.col("type").alias("record_type"),
+        page("refers_to").alias("refers_to"))
