@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir, stored
-from . import bpe, chat, decontamination, html_text, quality, simhash, toxicity, url_filter, warc
+from . import bpe, chat, decontamination, html_text, language_model, quality, simhash, toxicity, url_filter, warc
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
@@ -107,3 +107,11 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         page("record_id").alias("page_id"), F.coalesce("held_bytes", "payload_bytes").alias("payload_bytes"),
         F.coalesce("held_digest", "payload_digest").alias("payload_digest"), F.col("type").alias("record_type"),
         page("refers_to").alias("refers_to"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document; a seventh of the documents is held out from learning."""
+    documents = table(spark, root, "documents").select("doc_id", "text", (_part("doc_id", 7) != 2).alias("learned"))
+    scored = language_model.score_texts(documents, "learned")
+    return scored.select("doc_id", (_part("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
