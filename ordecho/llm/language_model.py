@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
-from .textbytes import chunks, slice_hashes, words, words_in_a_row
+from .textbytes import Texts, chunks, slice_hashes, words, words_in_a_row
 
 PART_BYTES = 16 << 20
-CHUNK_BYTES = 24 << 20
+BATCH_TOKENS = 3_000_000
 DISCOUNTED = 5
 START, END = np.uint64(0x5374617274), np.uint64(0x456E64 << 32)
 TOKENS, TEXTS, COUNTS, CONTEXTS, BACKOFFS, SUMS = range(6)
@@ -68,40 +68,49 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], np.logical_or.reduce([k[1:] != k[:-1] for k in keys])]))
 
 
+def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every token and of the token before it, and the number of tokens of each text."""
+    starts, ends, bounds = words(texts)
+    hashes = slice_hashes(*words_in_a_row(texts, starts, ends))
+    place = np.arange(len(hashes)) + np.repeat(np.arange(len(texts)), np.diff(bounds))
+    word, before = np.full(len(hashes) + len(texts), END), np.full(len(hashes) + len(texts), START)
+    word[place] = before[place + 1] = hashes
+    return word, before & np.uint64((1 << 48) - 1), np.diff(bounds) + 1
+
+
 def _deal(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Cut texts into tokens and pack them by the partition of their word."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        at = 0
-        for texts in chunks(batch.column(1), CHUNK_BYTES):
-            own = batch.slice(at, len(texts))
-            at += len(texts)
-            number += 1
-            row, starts, ends = words_in_a_row(texts, *words(texts)[:2])
-            bounds = words(texts)[2]
-            hashes = slice_hashes(row, starts, ends)
-            text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-            size = len(hashes) + len(texts)
-            word, before = np.full(size, END), np.full(size, START)
-            word[np.arange(len(hashes)) + text] = hashes
-            before[np.arange(len(hashes)) + text + 1] = hashes
-            owner = np.repeat(np.arange(len(texts), dtype=np.uint32), np.diff(bounds) + 1)
-            order = np.argsort(word)
-            word, before, owner = word[order], before[order] & np.uint64((1 << 48) - 1), owner[order]
-            if len(texts) < 1 << 16:
-                owner = owner.astype(np.uint16)
-            part = (((word >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
-            learned = np.packbits(own.column(2).to_numpy(zero_copy_only=False).astype(bool))
-            ids = own.column(0)
-            blocks = [_block(TEXTS, number % parts, number, ids.fill_null(0).to_numpy().astype(np.int64),
-                             np.packbits(ids.is_null().to_numpy(zero_copy_only=False)))]
-            cuts = [*_runs(part).tolist(), size]
-            for a, b in zip(cuts, cuts[1:]):
-                first = _runs(word[a:b])
-                names = np.stack([word[a:b][first], np.diff(np.append(first, b - a)).astype(np.uint64)])
-                blocks.append(_block(TOKENS, int(part[a]), number, names.view(np.uint8).ravel(), _six_bytes(before[a:b]),
-                                     owner[a:b].view(np.uint8), learned))
-            yield pa.RecordBatch.from_pylist(blocks, BLOCK)
+        first = last = 0
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        for texts in chunks(batch.column(1)):
+            held.append(_tokens(texts))
+            last += len(texts)
+            if last == len(batch) or sum(len(word) for word, _, _ in held) >= BATCH_TOKENS:
+                number += 1
+                yield pa.RecordBatch.from_pylist(_packed(batch.slice(first, last - first), held, number, parts), BLOCK)
+                first, held = last, []
+
+
+def _packed(own: pa.RecordBatch, held: list[tuple[np.ndarray, np.ndarray, np.ndarray]], number: int, parts: int) -> list[dict]:
+    word, before, count = map(np.concatenate, zip(*held))
+    held.clear()
+    owner = np.repeat(np.arange(len(own), dtype=np.uint16 if len(own) < 1 << 16 else np.uint32), count)
+    order = np.argsort(word)
+    word, before, owner = word[order], before[order], owner[order]
+    part = ((word >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    learned = np.packbits(own.column(2).to_numpy(zero_copy_only=False).astype(bool))
+    ids = own.column(0)
+    blocks = [_block(TEXTS, number % parts, number, ids.fill_null(0).to_numpy().astype(np.int64),
+                     np.packbits(ids.is_null().to_numpy(zero_copy_only=False)))]
+    cuts = [*_runs(part).tolist(), len(word)]
+    for a, b in zip(cuts, cuts[1:]):
+        first = _runs(word[a:b])
+        names = np.stack([word[a:b][first], np.diff(np.append(first, b - a)).astype(np.uint64)])
+        blocks.append(_block(TOKENS, int(part[a]), number, names.view(np.uint8).ravel(), _six_bytes(before[a:b]),
+                             owner[a:b].view(np.uint8), learned))
+    return blocks
 
 
 def _count(table: pa.Table, parts: int) -> pa.Table:

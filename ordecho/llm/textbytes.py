@@ -16,7 +16,7 @@ import pyarrow as pa
 
 # Blank, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -120,7 +120,7 @@ def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     One running sum over the buffer serves all slices: a slice's sum is the
     difference at its ends, brought back by the power of its start.
     """
-    size = 1 << max(16, int(len(data)).bit_length())
+    size = 1 << max(16, (len(data) - 1).bit_length())
     power, back = _powers(size)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=total[1:])
