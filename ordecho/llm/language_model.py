@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from ..session import stored
 from .textbytes import Texts, chunks, slice_hashes, words, words_in_a_row
 
-PART_BYTES = 16 << 20
-BATCH_TOKENS = 3_000_000
+PART_BYTES = 8 << 20
+BATCH_TOKENS = 2_000_000
 DISCOUNTED = 5
 START, END = np.uint64(0x5374617274), np.uint64(0x456E64 << 32)
 TOKENS, TEXTS, COUNTS, CONTEXTS, BACKOFFS, SUMS = range(6)
