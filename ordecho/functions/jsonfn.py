@@ -21,9 +21,15 @@ STATUS_NAME = "$.status.display_name"
 
 
 def parse_doc(text: str | Column) -> Column:
-    """Parse JSON text to VARIANT; NULL for NULL or malformed text."""
+    """Parse JSON text to VARIANT; NULL for NULL or malformed text.
+
+    The parser stops after the first document, so the text is read as the first
+    of two elements of an array: anything after the document then shows up as
+    another element, or ends the array early.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(c)
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]"))), "$", "array<variant>")
+    return F.when(F.size(elements) == 2, F.get(elements, F.lit(0)))
 
 
 def is_object(doc: Column) -> Column:

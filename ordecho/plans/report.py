@@ -295,37 +295,46 @@ def request_profile(t: Tables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
                     "status", "specimen_barcode", "raw_panel_code", "converted", "orders"))
 
 
-WATERMARK_SCHEMA = T.StructType([T.StructField("watermark", T.LongType()), T.StructField("run_at", T.TimestampType())])
+WATERMARK_SCHEMA = T.StructType([T.StructField("watermark", T.LongType()), T.StructField("run_at", T.TimestampType()),
+                                 T.StructField("pending", T.ArrayType(T.DateType()))])
 
 
-def stored_watermark(spark, path: str) -> int | None:
-    """The highest request id already processed, or None before the first run."""
+def _last_catch_up(spark, path: str) -> tuple[int | None, set[dt.date]]:
+    """The highest request id already looked at, and the affected dates that still wait for a rerun."""
     if not RS.path_exists(spark, path):
-        return None
-    got = spark.read.schema(WATERMARK_SCHEMA).parquet(path).agg(F.max("watermark")).first()[0]
-    return None if got is None else int(got)
+        return None, set()
+    last = spark.read.schema(WATERMARK_SCHEMA).parquet(path).orderBy(F.desc("run_at")).first()
+    return (None, set()) if last is None else (last["watermark"], set(last["pending"] or ()))
+
+
+def stored_watermark(spark, path: str) -> int | None:
+    """The highest request id already looked at, or None before the first run."""
+    return _last_catch_up(spark, path)[0]
 
 
-def catch_up(t: Tables, store: str, watermark_path: str, first: dt.date, last: dt.date,
+def catch_up(t: Tables, store: str, watermark_path: str, first: dt.date | None = None, last: dt.date | None = None,
              cfg: ReportConfig = DEFAULT_CONFIG, initial_watermark: int | None = None) -> list[dt.date]:
     """Rerun the stored reports whose input changed since the last run.
 
     New requests are those above the stored watermark (or ``initial_watermark``
-    on the first run); every report date in [first, last] whose lookback holds
-    one of them is recomputed and its partition replaced.  Only then is the
-    new watermark (the highest request id seen) appended, so a stop before
-    that point reruns the same dates next time.  Returns the rerun dates.
+    on the first run); every report date whose lookback holds one of them is
+    recomputed and its partition replaced.  With ``first`` or ``last``, dates
+    outside that range are not rerun now but stay pending, for the first later
+    call whose range holds them.  The new watermark (the highest request id
+    seen) and the pending dates are appended only after the reruns, so a stop
+    before that point reruns the same dates next time.  Returns the rerun dates.
     """
     spark = t.spark
-    watermark = stored_watermark(spark, watermark_path)
+    watermark, pending = _last_catch_up(spark, watermark_path)
     if watermark is None:
         watermark = -1 if initial_watermark is None else initial_watermark
     top = t.requests.agg(F.max("id")).first()[0]
-    dates = sorted(r["report_date"] for r in DET.rerun_dates(t.requests, watermark, cfg).where(
-        F.col("report_date").between(F.lit(first), F.lit(last))).collect())
+    affected = pending | {r["report_date"] for r in DET.rerun_dates(t.requests, watermark, cfg).collect()}
+    dates = sorted(d for d in affected if (first is None or d >= first) and (last is None or d <= last))
     if dates:
         store_report_dates(t, store, dates, cfg)
-    if top is not None and top > watermark:
-        spark.createDataFrame([(int(top), dt.datetime.now(dt.timezone.utc))], WATERMARK_SCHEMA).coalesce(1).write.mode(
-            "append").parquet(watermark_path)
+    left = sorted(affected - set(dates))
+    if (top is not None and top > watermark) or set(left) != pending:
+        row = (max(watermark, -1 if top is None else int(top)), dt.datetime.now(dt.timezone.utc), left)
+        spark.createDataFrame([row], WATERMARK_SCHEMA).coalesce(1).write.mode("append").parquet(watermark_path)
     return dates

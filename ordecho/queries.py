@@ -148,10 +148,12 @@ def rerun_dates(spark: SparkSession, root: str, watermark: int | None = None,
 
 
 def rerun_changed_dates(spark: SparkSession, root: str, output: str, watermark_path: str,
-                        first: dt.date = HISTORY_FIRST, last: dt.date = HISTORY_LAST,
+                        first: dt.date | None = None, last: dt.date | None = None,
                         cfg: ReportConfig = DEFAULT_CONFIG) -> list[dt.date]:
     """Rerun the stored daily reports that new or late requests affect, then advance the watermark.
 
+    With ``first`` or ``last``, affected dates outside the range wait for a later call.
+
     The first run starts from the requests created before ``MONTH_FIRST``
     as already processed.
     """

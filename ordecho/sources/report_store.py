@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PROGRESS = "_progress"
+PROGRESS_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("report_date", T.DateType()),
+                                T.StructField("attempt", T.IntegerType())])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -91,36 +93,46 @@ def read_dates(spark: SparkSession, store: str, schema: T.StructType,
     return df.select(*schema.fieldNames())
 
 
-def completed_dates(spark: SparkSession, store: str, run_id: str) -> set[dt.date]:
-    """Dates the run ``run_id`` has already committed."""
+def _progress(spark: SparkSession, store: str, run_id: str) -> tuple[int, set[dt.date]]:
+    """The latest attempt of the run ``run_id`` (0 before the first) and the dates it has committed."""
     path = f"{store.rstrip('/')}/{PROGRESS}"
     if not path_exists(spark, path):
-        return set()
-    done = spark.read.parquet(path).where(F.col("run_id") == run_id).select("report_date").distinct()
-    return {r[0] for r in done.collect()}
+        return 0, set()
+    rows = (spark.read.schema(PROGRESS_SCHEMA).parquet(path).where(F.col("run_id") == run_id)
+            .select("report_date", F.coalesce("attempt", F.lit(1)).alias("attempt")).distinct().collect())
+    latest = max((r["attempt"] for r in rows), default=0)
+    return latest, {r["report_date"] for r in rows if r["attempt"] == latest}
+
+
+def completed_dates(spark: SparkSession, store: str, run_id: str) -> set[dt.date]:
+    """Dates that the latest attempt of the run ``run_id`` has committed."""
+    return _progress(spark, store, run_id)[1]
 
 
-def record_dates(spark: SparkSession, store: str, run_id: str, dates: Iterable[dt.date]) -> None:
-    rows = [(run_id, d) for d in sorted(set(dates))]
-    schema = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("report_date", T.DateType())])
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
+def record_dates(spark: SparkSession, store: str, run_id: str, dates: Iterable[dt.date], attempt: int = 1) -> None:
+    rows = [(run_id, d, attempt) for d in sorted(set(dates))]
+    spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{store.rstrip('/')}/{PROGRESS}")
 
 
 def run_in_chunks(spark: SparkSession, store: str, dates: list[dt.date], run_id: str,
                   build: Callable[[list[dt.date]], DataFrame], chunk_days: int = 31,
                   presorted: bool = False, fmt: str = "parquet") -> list[dt.date]:
-    """Compute and store ``dates`` chunk by chunk, skipping those ``run_id`` finished.
+    """Compute and store ``dates`` chunk by chunk; a stopped run goes on where it stopped.
 
     ``build(chunk)`` returns the rows (with report_date and position) of the
-    chunk's dates.  Returns the dates computed in this call.
+    chunk's dates.  Once all ``dates`` are committed, the next call with the
+    same id starts a new attempt and computes them all again, so late data
+    gets into the store.  Returns the dates computed in this call.
     """
-    done = completed_dates(spark, store, run_id)
+    attempt, done = _progress(spark, store, run_id)
     todo = [d for d in dates if d not in done]
+    if not todo or not attempt:
+        attempt, todo = attempt + 1, list(dates)
     for i in range(0, len(todo), chunk_days):
         chunk = todo[i:i + chunk_days]
         write_dates(build(chunk), store, chunk, presorted=presorted, fmt=fmt)
-        record_dates(spark, store, run_id, chunk)
+        record_dates(spark, store, run_id, chunk, attempt)
     return todo
 
 
