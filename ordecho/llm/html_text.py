@@ -179,8 +179,8 @@ def made_up_page(rng: random.Random) -> tuple[str, list[bool]]:
             chrome()
         tag = rng.choices(("p", "h2", "li", "blockquote", "div", "pre", "td"), (20, 2, 2, 1, 1, 1, 1))[0]
         add(f"<{tag}>{rng.choice(('', '<b>', '<i>', '<a>'))}{text(1, 80)}" + f"</{tag}>" * (rng.random() < 0.9), True)
-        if rng.random() < 0.1:
-            add(f"<br>{text(1, 40)}", True)
+        while rng.random() < 0.25:
+            add(f"<br>{text(1, rng.choice((2, 40)))}", True)
     html.append(f"</{kind.split()[0]}>" + "</div>" * wrapped)
     for _ in range(rng.randint(0, 4)):
         chrome()

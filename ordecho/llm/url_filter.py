@@ -123,7 +123,7 @@ def judge_urls(pages: DataFrame, blocked: Sequence[str], allowed: Sequence[str],
     keyed = pages.withColumns({"host": host, "path": path})
     corpus = keyed.select(F.explode(rule_keys(F.col("host"), F.col("path"), lengths)).alias("key"))
     spark = pages.sparkSession
-    lists = [build_cascade(spark.createDataFrame([(rule,) for rule in names], "key string"), corpus)
+    lists = [build_cascade(spark.range(1).select(F.explode(F.array(*map(F.lit, names)).cast("array<string>")).alias("key")), corpus)
              for names in (blocked, allowed)]
     block, allow = lists
     fits = F.filter(rule_keys(F.col("host"), F.col("path"), lengths), lambda k: block.contains(k) | allow.contains(k))
