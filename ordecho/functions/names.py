@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import StringType
 
 FIRST, LAST, DOB, PRODUCT = "patient_first_name", "patient_last_name", "patient_dob", "product_id"
 
@@ -36,3 +41,17 @@ def initial(col: str | Column) -> Column:
     """First code point of a name, case kept; '' stays ''."""
     c = F.col(col) if isinstance(col, str) else col
     return F.substring(c, 1, 1)
+
+
+def _plain(name: str) -> str:
+    return "".join(c for c in unicodedata.normalize("NFD", name)
+                   if unicodedata.category(c)[0] != "M" and (not c.isspace() or "\x1c" <= c <= "\x1f"))
+
+
+@arrow_udf(StringType())
+def without_marks(names: pa.Array) -> pa.Array:
+    """Names decomposed, without accents, other marks and white space.
+
+    Spark has no function for the decomposition, so apply this to distinct names.
+    """
+    return pa.array([None if name is None else _plain(name) for name in names.to_pylist()], pa.string())

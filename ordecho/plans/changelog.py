@@ -8,7 +8,7 @@ requests of interest, so no JSON is parsed for requests a report never shows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordecho.config import DEFAULT_CONFIG, ReportConfig
@@ -165,6 +165,24 @@ def current_fields(parsed: DataFrame) -> DataFrame:
     return keep_group_max(field_mentions(parsed), ["order_request_id", "field"], "created_at")
 
 
+def field_history(parsed: DataFrame) -> DataFrame:
+    """Periods in which a field of a request kept its values.
+
+    Of several mentions at one time the highest patch id counts.  A period
+    starts with the first mention of new values and lasts until the next one
+    starts; the last has no ``valid_to``.
+    """
+    field = Window.partitionBy("order_request_id", "field").orderBy("created_at")
+    values = F.struct("value", "value2")
+    mentions = (field_mentions(parsed).groupBy("order_request_id", "field", "created_at")
+                .agg(F.max(F.struct("patch_id", "value", "value2")).alias("_newest"))
+                .select("order_request_id", "field", F.col("created_at"), "_newest.*"))
+    return (mentions.withColumn("_before", F.lag(values).over(field))
+            .where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(values))
+            .select("order_request_id", "field", F.col("created_at").alias("valid_from"),
+                    F.lead("created_at").over(field).alias("valid_to"), "patch_id", "value", "value2"))
+
+
 def latest_field(current: DataFrame, field: str) -> DataFrame:
     """The current rows of one field, named as in the report."""
     rows = current.where(F.col("field") == field)

@@ -18,6 +18,7 @@ from ordecho.config import DEFAULT_CONFIG, ReportConfig
 from ordecho.functions.timefn import dates_covering_day
 from ordecho.operators.strings import distinct_join
 from ordecho.plans.detection import _span, named_in_lookback
+from ordecho.session import stored
 
 
 def typed_links(crm_ids: DataFrame, content_types: DataFrame, app_label: str, model: str) -> DataFrame:
@@ -147,3 +148,37 @@ def request_conversion(requests: DataFrame, lab_orders: DataFrame, kits: DataFra
         "id", (F.coalesce("orders", F.lit(0)) > 0).alias("converted"),
         F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
         F.col("sample_count").alias("sample_chain_rows"))
+
+
+def redundant_orders(groups: DataFrame, requests: DataFrame, lab_orders: DataFrame, kits: DataFrame,
+                     samples: DataFrame) -> DataFrame:
+    """Lab orders placed after another member of the request's duplicate group had one.
+
+    ``groups`` has a row (report_date, k2, id) per member of every duplicate
+    group.  A request is measured by the earliest order of the other members
+    over all its groups, so each redundant order is listed once, with the kits
+    and samples it used.
+    """
+    members = requests.join(groups.select("id").distinct(), "id", "left_semi").select("id", "uuid", "product_id", "clinic_id")
+    placed = stored(lab_orders.select(F.struct(F.col("created_at").alias("at"), F.col("id").alias("order")).alias("placed"),
+                                      F.col("order_request_uuid").alias("uuid")).join(members, "uuid"), "group-orders")
+    earliest = placed.groupBy("id").agg(F.min("placed").alias("placed"))
+    ordering = stored(groups.select("report_date", "k2", "id").join(earliest, "id"), "ordering-members")
+    group, first = ["report_date", "k2"], F.min(F.struct("placed", "id"))
+    # All members but the one with the first order compare with it, and that one with the next member's.
+    leads = stored(ordering.groupBy(group).agg(first.alias("lead")), "first-orders")
+    led = ordering.join(leads, group)
+    behind = led.where("id != lead.id")
+    ahead = behind.groupBy(group).agg(F.min("placed").alias("other")).join(leads, group).select(F.col("lead.id").alias("id"), "other")
+    others = (behind.select("id", F.col("lead.placed").alias("other")).unionByName(ahead)
+              .groupBy("id").agg(F.min("other").alias("other")))
+    redundant = stored(placed.join(others, "id").where(F.col("other") < F.col("placed")).select(
+        F.col("placed.order").alias("lab_order_id"), F.col("id").alias("order_request_id"), "product_id", "clinic_id",
+        F.col("placed.at").alias("ordered_at"), F.col("other.order").alias("earliest_order_id")), "redundant-orders")
+    used = kits.select("id", F.col("order_id").alias("lab_order_id")).join(
+        redundant.select("lab_order_id"), "lab_order_id", "left_semi")
+    taken = (samples.select(F.col("orderkit_id").alias("id")).join(used, "id", "left_semi")
+             .groupBy("id").agg(F.count("*").alias("samples")))
+    counts = used.join(taken, "id", "left").groupBy("lab_order_id").agg(
+        F.count("*").alias("kits"), F.sum("samples").alias("samples"))
+    return redundant.join(counts, "lab_order_id", "left").fillna(0, ["kits", "samples"])

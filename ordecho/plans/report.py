@@ -25,7 +25,7 @@ from ordecho.plans import detection as DET
 from ordecho.plans import enrichment as EN
 from ordecho.session import checkpoint_root
 from ordecho.sources import report_store as RS
-from ordecho.sources.tables import Tables
+from ordecho.sources.tables import SCHEMAS, FrameTables, Tables
 
 RAW_COLUMNS = [
     "patient_first_name", "patient_last_name", "patient_dob", "id", "accession_id", "requisition_number",
@@ -338,3 +338,26 @@ def catch_up(t: Tables, store: str, watermark_path: str, first: dt.date | None =
         row = (max(watermark, -1 if top is None else int(top)), dt.datetime.now(dt.timezone.utc), left)
         spark.createDataFrame([row], WATERMARK_SCHEMA).coalesce(1).write.mode("append").parquet(watermark_path)
     return dates
+
+
+def _entered_before(rows: DataFrame, time: dt.datetime) -> DataFrame:
+    """Rows whose id is below that of every row created at or after ``time``."""
+    first = rows.where(F.col("created_at") >= time).agg(F.min("id")).first()[0]
+    return rows if first is None else rows.where(F.col("id") < first)
+
+
+def tables_before(t: Tables, time: dt.datetime) -> Tables:
+    """The tables with only those requests and patches that had been entered before ``time``."""
+    frames = {name: t.table(name) for name in SCHEMAS}
+    return FrameTables(t.spark, frames | {name: _entered_before(frames[name], time) for name in ("requests", "patches")})
+
+
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that a stored run has beyond an earlier one ('added') and the reverse ('removed').
+
+    Rows are compared on every column except their position, and repeated
+    rows count.  A request whose values changed has a row of each kind.
+    """
+    before, after = before.drop("position"), after.drop("position")
+    added = after.exceptAll(before).select(F.lit("added").alias("change"), "*")
+    return added.unionByName(before.exceptAll(after).select(F.lit("removed").alias("change"), "*"))

@@ -24,6 +24,7 @@ from ordecho.plans import changelog as CL
 from ordecho.plans import detection as DET
 from ordecho.plans import enrichment as EN
 from ordecho.plans import identity as ID
+from ordecho.plans import patients as PA
 from ordecho.plans import quality as QU
 from ordecho.plans import report as RP
 from ordecho.session import scratch_dir
@@ -32,6 +33,7 @@ from ordecho.sources import report_store as RS
 from ordecho.sources.tables import Tables
 
 REPORT_DATE = dt.date(2024, 2, 15)
+FIRST_RUN = dt.datetime(2024, 2, 16, tzinfo=dt.timezone.utc)
 MONTH_FIRST, MONTH_LAST = dt.date(2024, 2, 1), dt.date(2024, 2, 29)
 HISTORY_FIRST, HISTORY_LAST = dt.date(2023, 11, 1), dt.date(2024, 2, 29)
 
@@ -234,6 +236,11 @@ def request_current_fields(spark: SparkSession, root: str) -> DataFrame:
     return CL.current_fields(CL.parsed_patches(_tables(spark, root).patches))
 
 
+def request_field_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which a request's specimen, panel code or status kept its values."""
+    return CL.field_history(CL.parsed_patches(_tables(spark, root).patches))
+
+
 def kit_transfer_counts(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per request: kit-transfer patches and all patches."""
     t = _tables(spark, root)
@@ -295,6 +302,11 @@ def normalized_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     return ID.normalized_identity_groups(_tables(spark, root).requests)
 
 
+def patient_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """A patient id for every named request that survives typing slips in names and birth dates."""
+    return PA.resolve_patients(_tables(spark, root).requests)
+
+
 def request_exclusions(spark: SparkSession, root: str) -> DataFrame:
     """Requests detection can never report, with the reason."""
     t = _tables(spark, root)
@@ -343,6 +355,14 @@ def order_sample_count(spark: SparkSession, root: str, report_date: dt.date = RE
     return req.join(chains, "uuid").select(F.col("id").alias("order_request_id"), "sample_count")
 
 
+def redundant_lab_orders(spark: SparkSession, root: str, first: dt.date = HISTORY_FIRST,
+                         last: dt.date = HISTORY_LAST, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Lab orders that repeat an earlier one of the same duplicate group, with their kits and samples."""
+    t = _tables(spark, root)
+    groups = RP.Detection(t, _dates(first, last), cfg).refined
+    return EN.redundant_orders(groups, t.requests, t.lab_orders, t.kits, t.samples)
+
+
 def clinic_directory(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every clinic with its CRM ids and vendor names."""
     t = _tables(spark, root)
@@ -433,6 +453,20 @@ def report_range_backfill(spark: SparkSession, root: str, first: dt.date = HISTO
                                  run_id=run_id or f"range-{first}-{last}", chunk_days=chunk_days)
 
 
+def duplicate_report_changes(spark: SparkSession, root: str, report_date: dt.date = REPORT_DATE,
+                             first_run: dt.datetime = FIRST_RUN, output: str | None = None,
+                             cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Report rows that data entered since ``first_run`` added to or removed from one date.
+
+    Stores the report as of that time under ``output``/before and the present
+    one under ``output``/after, and compares them.
+    """
+    t = _tables(spark, root)
+    store = output or scratch_dir(spark, "report-changes")
+    before = RP.store_report_dates(RP.tables_before(t, first_run), f"{store}/before", [report_date], cfg)
+    return RP.report_changes(before, RP.store_report_dates(t, f"{store}/after", [report_date], cfg))
+
+
 # --- extracts -------------------------------------------------------------------
 
 def request_table_extract(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
