@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from ..operators.components import connected_components
 from ..session import stored
-from .components import connected_components
 from .textbytes import Texts, chunks, spread, words, words_in_a_row
 
 BITS = 64
