@@ -208,7 +208,7 @@ def _mapped(spark: SparkSession, vocabulary: Vocabulary,
     @arrow_udf("binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [binary_column(*step(shared.value, texts)) for texts in chunks(batch, 4 << 20)]
+            parts = [binary_column(*step(shared.value, texts)) for texts in chunks(batch, 1 << 20)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return run
