@@ -10,6 +10,7 @@ lab orders and by tied newest patches, as the report has always listed them).
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,8 @@ class Detection:
     """Both detection passes for a set of report dates, with the change-log
     facts the second pass needs (kept for the enrichment that follows).
 
+    Stages after the first pass run when they are first asked for.
+
     With ``materialize`` the first-pass rows, the change log of their
     requests, the test lists and the refined duplicates are checkpointed to
     the shared checkpoint folder: every later branch of the report starts
@@ -75,27 +78,39 @@ class Detection:
         keep = self.keep
         self.first = keep(DET.first_pass(t.requests, dates, cfg, keep=keep if materialize else None))
         self.first_ids = self.first.select("id").distinct()
-        self.candidate_log = keep(t.patches.join(
-            self.first_ids.select(F.col("id").alias("order_request_id")), "order_request_id", "left_semi"))
-        self.candidate_patches = CL.parsed_patches(self.candidate_log)
-        self.tests = keep(CL.latest_tests(self.candidate_patches))
-        self.summary = CL.patch_summary(self.candidate_log, self.first_ids, cfg)
-        self.refined = keep(DET.second_pass(self.first, t.products, self.tests, cfg))
-        self._requests, self._cfg = t.requests, cfg
-        self._reported: DataFrame | None = None
+        self._tables, self._cfg = t, cfg
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Checkpoint ``df`` when materialising, else return it as it is."""
         return df.checkpoint(eager=True) if self.materialize else df
 
-    @property
+    @cached_property
+    def candidate_log(self) -> DataFrame:
+        """Patches of the first-pass duplicates."""
+        ids = self.first_ids.select(F.col("id").alias("order_request_id"))
+        return self.keep(self._tables.patches.join(ids, "order_request_id", "left_semi"))
+
+    @cached_property
+    def candidate_patches(self) -> DataFrame:
+        return CL.parsed_patches(self.candidate_log)
+
+    @cached_property
+    def tests(self) -> DataFrame:
+        return self.keep(CL.latest_tests(self.candidate_patches))
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return CL.patch_summary(self.candidate_log, self.first_ids, self._cfg)
+
+    @cached_property
+    def refined(self) -> DataFrame:
+        return self.keep(DET.second_pass(self.first, self._tables.products, self.tests, self._cfg))
+
+    @cached_property
     def reported(self) -> DataFrame:
         """All request columns of the refined duplicates, one row per request."""
-        if self._reported is None:
-            ids = self.refined.select("id").distinct()
-            self._reported = self.keep(DET.named_in_lookback(self._requests, self.dates, self._cfg).join(
-                ids, "id", "left_semi"))
-        return self._reported
+        ids = self.refined.select("id").distinct()
+        return self.keep(DET.named_in_lookback(self._tables.requests, self.dates, self._cfg).join(ids, "id", "left_semi"))
 
 
 def _by_id(df: DataFrame) -> DataFrame:

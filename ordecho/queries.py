@@ -195,10 +195,8 @@ def request_patch_info(spark: SparkSession, root: str, report_date: dt.date = RE
 
 
 def _latest(spark: SparkSession, root: str, report_date: dt.date, cfg: ReportConfig, field: str) -> DataFrame:
-    t = _tables(spark, root)
-    d = RP.Detection(t, [report_date], cfg)
-    ids = d.refined.select("id").distinct()
-    return CL.latest_field(CL.current_fields(CL.parsed_patches(t.patches, ids)), field)
+    d = _detection(spark, root, [report_date], cfg)
+    return CL.latest_field(CL.current_fields(CL.parsed_patches(d.candidate_log, d.refined.select("id"))), field)
 
 
 def latest_specimen(spark: SparkSession, root: str, report_date: dt.date = REPORT_DATE,

@@ -96,3 +96,11 @@ def test_first_run_sees_what_was_entered_before(spark):
                                 request(3, "Ann", "Lee", "02-15 10:00")], patches=[patch(1, 1, "02-10 10:00", {})])
     seen = RP.tables_before(t, Q.FIRST_RUN)
     assert [r["id"] for r in seen.requests.collect()] == [1] and seen.patches.count() == 1
+
+
+def test_patch_summary_needs_no_products(spark):
+    t = tables(spark, requests=[request(1, "Ann", "Lee", "02-14 10:00"), request(2, "Ann", "Lee", "02-15 10:00")],
+               patches=[patch(5, 1, "02-14 11:00", {})])
+    t._frames.pop("products")
+    rows = RP.Detection(t, [dt.date(2024, 2, 15)]).summary.select("order_request_id", "tkpc_ct", "first_patch_id").collect()
+    assert sorted(map(tuple, rows)) == [(1, 0, 5), (2, 0, None)]
