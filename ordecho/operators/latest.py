@@ -1,29 +1,23 @@
-"""Latest row per group, keeping ties.
+"""Latest rows per group, keeping ties.
 
-``max`` per group is a partial (map-side combined) aggregate, so a hot group
-costs one row per task before the shuffle; joining back on the group key *and*
-the winning value spreads the rows of a hot group over many join keys.  This
-replaces ``max(...).over(Window.partitionBy(group))``, which would buffer a
-hot group in one task.
+One ranking per group, for groups that stay small, such as the changes of one
+request: the input is read and shuffled once, and rows that cannot win are
+dropped before the shuffle.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_group_max(df: DataFrame, keys: list[str], order: str, null_safe: tuple[str, ...] = ()) -> DataFrame:
-    """Rows whose ``order`` equals the maximum of their group (ties kept).
+def keep_group_max(df: DataFrame, keys: list[str], *order: str, null_safe: tuple[str, ...] = ()) -> DataFrame:
+    """Rows whose ``order`` columns, compared one after the other, are the greatest of their group (ties kept).
 
-    NULL ``order`` values never win.  Key columns named in ``null_safe`` match
-    NULL to NULL, so NULL keys form one group.
+    Rows with a NULL among the ``order`` columns never win.  NULL values of
+    the key columns named in ``null_safe`` form one group; rows with a NULL in
+    another key column belong to none and are dropped.
     """
-    best = df.groupBy(*keys).agg(F.max(order).alias("_best")).where(F.col("_best").isNotNull())
-    left, right = df.alias("_l"), best.alias("_r")
-    conds = [(F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) if k in null_safe
-              else F.col(f"_l.{k}") == F.col(f"_r.{k}")) for k in keys]
-    conds.append(F.col(f"_l.{order}") == F.col("_r._best"))
-    return left.join(right, reduce(lambda a, b: a & b, conds), "left_semi")
+    needed = [*order, *(k for k in keys if k not in null_safe)]
+    best_first = Window.partitionBy(*keys).orderBy(*(F.col(c).desc() for c in order))
+    return df.dropna(subset=needed).withColumn("_rank", F.rank().over(best_first)).where("_rank = 1").drop("_rank")

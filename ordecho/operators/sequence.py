@@ -5,28 +5,36 @@ one task, so one hot identity (a placeholder patient, say) becomes one huge
 window partition.  These operators split each key's sequence into time
 buckets (hours by default): the ordered window runs per (key, bucket), and only
 one summary row per (key, bucket) crosses buckets, in a window whose size is
-bounded by the number of distinct hours rather than by the data volume.
+bounded by the number of distinct hours rather than by the data volume.  What
+the summaries say returns to the rows by (key, bucket) as well, so the join
+that brings it back spreads a hot key over its hours.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def hour_bucket(ts: str) -> Column:
-    """The UTC hour of ``ts``: the default bucket, monotone in time order."""
-    return F.date_trunc("hour", F.col(ts))
+    """The UTC hour of ``ts``: the default bucket, monotone in time order; NULL times come first."""
+    return F.coalesce(F.date_trunc("hour", F.col(ts)), F.lit("0001-01-01").cast("timestamp"))
 
 
 def neighbours_in_group(df: DataFrame, key: str, ts: str, tiebreak: str,
-                        bucket: Column | None = None, index: bool = False) -> DataFrame:
+                        bucket: Column | None = None, index: bool = False, size: str | None = None,
+                        days_ahead: int | None = None) -> DataFrame:
     """Add ``prev`` and ``next`` structs (ts, tiebreak) of each row's neighbours.
 
     Rows of one ``key`` are ordered by (ts, tiebreak); ``bucket`` must be
     monotone in that order (default: the UTC hour of ``ts``).  ``prev`` is
     NULL for a key's first row and ``next`` for its last.  With ``index`` the
-    1-based place of the row in its key is added as ``seq_index``.
+    1-based place of the row in its key is added as ``seq_index``, and with
+    ``size`` a column of that name with the key's number of rows.  With
+    ``days_ahead`` (for hour buckets) the column ``days`` lists the dates, from
+    the row's own to that many days later, on which the key has rows.
     """
     bucket = hour_bucket(ts) if bucket is None else bucket
     point = F.struct(F.col(ts).alias("ts"), F.col(tiebreak).alias("id"))
@@ -45,6 +53,12 @@ def neighbours_in_group(df: DataFrame, key: str, ts: str, tiebreak: str,
     if index:
         carry["_base"] = F.coalesce(
             F.sum("_n").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    if size:
+        carry[size] = F.sum("_n").over(Window.partitionBy(key))
+    if days_ahead is not None:
+        day = F.to_date("_bucket")
+        carry["days"] = F.collect_set(day).over(
+            Window.partitionBy(key).orderBy(F.unix_date(day)).rangeBetween(0, days_ahead))
     summary = summary.withColumns(carry).drop("_head", "_tail", "_n")
 
     out = rows.join(summary, [key, "_bucket"], "left").withColumns({
@@ -56,6 +70,24 @@ def neighbours_in_group(df: DataFrame, key: str, ts: str, tiebreak: str,
     return out.drop("_bucket", "_point", "_lprev", "_lnext", "_cprev", "_cnext", "_lidx", "_base")
 
 
+def join_group_totals(df: DataFrame, keys: list[str], ts: str,
+                      totals: dict[str, tuple[Column, Callable[[str], Column]]],
+                      where: Column | None = None) -> DataFrame:
+    """Add totals over each group of ``keys`` to its rows; only groups that pass ``where`` stay.
+
+    ``totals`` maps a column's name to its aggregate over the rows of an hour
+    and to the function that merges these, such as
+    ``{"rows": (F.count("*"), F.sum)}``.
+    """
+    rows = df.withColumn("_bucket", hour_bucket(ts))
+    group = Window.partitionBy(*keys)
+    summary = (rows.groupBy(*keys, "_bucket").agg(*(part.alias(name) for name, (part, _) in totals.items()))
+               .withColumns({name: merge(name).over(group) for name, (_, merge) in totals.items()}))
+    if where is not None:
+        summary = summary.where(where)
+    return rows.join(summary, [*keys, "_bucket"]).drop("_bucket")
+
+
 def running_last_marked(df: DataFrame, key: str, ts: str, tiebreak: str, marked: Column,
                         carried: Column, out: str, bucket: Column | None = None) -> DataFrame:
     """For each row, ``carried`` of the latest marked row at or before it in its key.

@@ -13,12 +13,11 @@ Detection for a report date D runs in two passes.
    from the change log; groups are recounted and the closing rule reapplied.
 
 Many report dates are computed in one job.  Each request is expanded to the
-(at most ``lookback + 1``) report dates whose window contains it, after
-dropping rows that have no other row of their identity in that window; all
-grouping is then keyed by (identity, report date), which also spreads a hot
-identity over its dates.  The previous row comes from
-:func:`ordecho.operators.sequence.neighbours_in_group`, so no window holds a
-whole identity.
+(at most ``lookback + 1``) report dates whose window contains it and on which
+its identity has a request, since only those can close a group; rows that have
+no other row of their identity in the window are dropped.  The operators of
+:mod:`ordecho.operators.sequence` find the previous row and the totals of a
+group, so neither a window nor a join holds a whole identity.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 from ordecho.config import DEFAULT_CONFIG, ReportConfig
 from ordecho.functions.names import identity_key, is_named, nonblank
 from ordecho.functions.timefn import covered_report_dates, day_start, lookback_filter, rounded_gap_days
-from ordecho.operators.sequence import neighbours_in_group
+from ordecho.operators.sequence import join_group_totals, neighbours_in_group
 
 REQUEST_COLUMNS = ["id", "uuid", "patient_first_name", "patient_last_name", "patient_dob", "product_id",
                    "clinic_id", "created_at", "accession_id", "requisition_number", "barcode", "order_flow"]
@@ -59,16 +58,17 @@ def window_rows(requests: DataFrame, dates: list[dt.date], cfg: ReportConfig = D
 
     Columns: report_date, id, ikey, created_at, diff_date, plus ``carry``.
     diff_date is the rounded gap to the previous row of the identity inside
-    the same window, 0 for the window's first row.  With ``groups_only`` rows
-    alone in their (identity, date) window are dropped; they can never be
-    duplicates.
+    the same window, 0 for the window's first row.  With ``groups_only`` only
+    rows that can be duplicates stay: their identity has a request on the
+    report date and another row in that date's window.
     """
     first, last, explicit = _span(dates)
     days = cfg.lookback_days
     cols = ["id", "created_at", *(carry or [])]
     base = named_in_lookback(requests, dates, cfg).select(*dict.fromkeys(cols), identity_key().alias("ikey"))
-    seq = neighbours_in_group(base, "ikey", "created_at", "id")
-    rows = seq.withColumn("report_date", F.explode(covered_report_dates(F.col("created_at"), first, last, days)))
+    seq = neighbours_in_group(base, "ikey", "created_at", "id", days_ahead=days if groups_only else None)
+    covered = covered_report_dates(F.col("created_at"), first, last, days)
+    rows = seq.withColumn("report_date", F.explode(F.array_intersect(covered, "days") if groups_only else covered))
     if explicit is not None:
         rows = rows.where(F.col("report_date").isin(explicit))
     prev_in = F.col("prev.ts") > day_start(F.date_sub("report_date", days))
@@ -77,7 +77,7 @@ def window_rows(requests: DataFrame, dates: list[dt.date], cfg: ReportConfig = D
         rows = rows.where(prev_in | next_in)
     rows = rows.withColumn(
         "diff_date", F.when(prev_in, rounded_gap_days(F.col("created_at"), F.col("prev.ts"))).otherwise(F.lit(0)))
-    return rows.drop("prev", "next")
+    return rows.drop("prev", "next", "days")
 
 
 def recent_named_requests(requests: DataFrame, report_date: dt.date,
@@ -88,8 +88,9 @@ def recent_named_requests(requests: DataFrame, report_date: dt.date,
     identity group among the window's rows) and diff_date.
     """
     rows = window_rows(requests, [report_date], cfg, carry=REQUEST_COLUMNS)
-    newest = rows.groupBy("ikey", "report_date").agg(F.max("created_at").alias("last_created_date"))
-    return rows.join(newest, ["ikey", "report_date"]).select(*REQUEST_COLUMNS, "last_created_date", "diff_date")
+    rows = join_group_totals(rows, ["ikey", "report_date"], "created_at",
+                             {"last_created_date": (F.max("created_at"), F.max)})
+    return rows.select(*REQUEST_COLUMNS, "last_created_date", "diff_date")
 
 
 def first_pass(requests: DataFrame, dates: list[dt.date], cfg: ReportConfig = DEFAULT_CONFIG,
@@ -107,11 +108,11 @@ def first_pass(requests: DataFrame, dates: list[dt.date], cfg: ReportConfig = DE
     rows = window_rows(requests, dates, cfg, groups_only=True, carry=carry)
     if keep is not None:
         rows = keep(rows)
-    groups = (rows.groupBy("ikey", "report_date")
-              .agg(F.max("created_at").alias("last_created_date"),
-                   F.count_if(F.col("diff_date") <= cfg.max_gap_days).alias("ct"))
-              .where((F.col("ct") > 1) & (F.to_date("last_created_date") == F.col("report_date"))))
-    return rows.where(F.col("diff_date") <= cfg.max_gap_days).join(groups, ["ikey", "report_date"])
+    near = F.col("diff_date") <= cfg.max_gap_days
+    return join_group_totals(
+        rows, ["ikey", "report_date"], "created_at",
+        {"last_created_date": (F.max("created_at"), F.max), "ct": (F.count_if(near), F.sum)},
+        where=(F.col("ct") > 1) & (F.to_date("last_created_date") == F.col("report_date"))).where(near)
 
 
 def candidate_duplicates(requests: DataFrame, report_date: dt.date, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -143,10 +144,10 @@ def second_pass(first: DataFrame, products: DataFrame, tests: DataFrame,
             .withColumn("k2", F.struct(F.col("ikey.first").alias("first"), F.col("ikey.last").alias("last"),
                                        F.col("ikey.dob").alias("dob"), F.col("product_partition_key").alias("part")))
             .drop("_slug", "_pname", "_tests"))
-    groups = (rows.groupBy("k2", "report_date")
-              .agg(F.max("created_at").alias("last_created_at"), F.count(F.lit(1)).alias("sp_ct"))
-              .where((F.col("sp_ct") > 1) & (F.to_date("last_created_at") == F.col("report_date"))))
-    return rows.join(groups, ["k2", "report_date"])
+    return join_group_totals(
+        rows, ["k2", "report_date"], "created_at",
+        {"last_created_at": (F.max("created_at"), F.max), "sp_ct": (F.count(F.lit(1)), F.sum)},
+        where=(F.col("sp_ct") > 1) & (F.to_date("last_created_at") == F.col("report_date")))
 
 
 def duplicate_groups(refined: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def daily_barcode_volume(requests: DataFrame, dates: list[dt.date], cfg: ReportC
     day, at midnight) -- and only those rows are expanded to the dates whose
     window covers them, so the expansion is bounded by clinics x barcodes x
     days, or by clinics x days for sketches.  ``clinics`` (column clinic_id)
-    restricts the clinics.
+    restricts the clinics, after that reduction.
     """
     first, last, explicit = _span(dates)
     days = cfg.lookback_days
@@ -94,14 +94,14 @@ def daily_barcode_volume(requests: DataFrame, dates: list[dt.date], cfg: ReportC
             .select("clinic_id", "barcode", "created_at")
             .withColumn("_day", F.to_date("created_at"))
             .withColumn("_midnight", F.col("created_at") == F.col("_day").cast("timestamp")))
-    if clinics is not None:
-        base = base.join(clinics.select("clinic_id"), "clinic_id", "left_semi")
     covered = dates_covering_day(F.col("_day"), F.col("_midnight"), first, last, days)
     if approximate:
         pre = base.groupBy("clinic_id", "_day", "_midnight").agg(
             F.hll_sketch_agg("barcode", sketch_lg_k).alias("_sketch"),
             F.max(F.col("barcode").isNull().cast("int")).alias("_has_null"),
             F.count(F.lit(1)).alias("_rows"))
+        if clinics is not None:
+            pre = pre.join(clinics.select("clinic_id"), "clinic_id", "left_semi")
         spread = pre.withColumn("report_date", F.explode(covered))
         if explicit is not None:
             spread = spread.where(F.col("report_date").isin(explicit))
@@ -110,10 +110,14 @@ def daily_barcode_volume(requests: DataFrame, dates: list[dt.date], cfg: ReportC
             .alias("approx_barcode_volume"),
             F.sum("_rows").cast("bigint").alias("named_requests"))
     pre = base.groupBy("clinic_id", "barcode", "_day", "_midnight").agg(F.count(F.lit(1)).alias("_rows"))
+    if clinics is not None:
+        pre = pre.join(clinics.select("clinic_id"), "clinic_id", "left_semi")
     spread = pre.withColumn("report_date", F.explode(covered))
     if explicit is not None:
         spread = spread.where(F.col("report_date").isin(explicit))
-    per_barcode = spread.groupBy("report_date", "clinic_id", "barcode").agg(F.sum("_rows").alias("_rows"))
+    # Dealt out anew by barcode: left where the clinics' join put them, a busy clinic's rows would share a task.
+    per_barcode = (spread.repartition("report_date", "clinic_id", "barcode")
+                   .groupBy("report_date", "clinic_id", "barcode").agg(F.sum("_rows").alias("_rows")))
     return per_barcode.groupBy("report_date", "clinic_id").agg(
         F.count(F.lit(1)).alias("barcode_volume"), F.sum("_rows").cast("bigint").alias("named_requests"))
 

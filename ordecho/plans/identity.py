@@ -4,8 +4,8 @@ chains, gap distributions and group sizes.
 These read every named request, so one identity (a placeholder patient, say)
 may hold a large share of all rows.  Sequences are computed with
 :func:`ordecho.operators.sequence.neighbours_in_group`, which splits every
-identity into hour buckets; group sizes and spans are partial (map-side)
-aggregates, so no task ever holds a whole identity.
+identity into hour buckets and brings sizes back by (identity, hour), so no
+task ever holds a whole identity.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordecho.config import DEFAULT_CONFIG, ReportConfig
 from ordecho.functions.names import identity_key, is_named
 from ordecho.functions.timefn import elapsed_days, rounded_gap_days
-from ordecho.operators.sequence import neighbours_in_group, running_last_marked
+from ordecho.operators.sequence import join_group_totals, neighbours_in_group, running_last_marked
 
 
 def named_requests(requests: DataFrame) -> DataFrame:
@@ -24,11 +24,6 @@ def named_requests(requests: DataFrame) -> DataFrame:
     return requests.where(is_named())
 
 
-def identity_sizes(named: DataFrame) -> DataFrame:
-    """Rows per identity key ``ikey`` (a partial aggregate)."""
-    return named.groupBy("ikey").agg(F.count(F.lit(1)).alias("identity_size"))
-
-
 def previous_request(requests: DataFrame, with_index: bool = False) -> DataFrame:
     """Every named request with the previous request of its identity over all time.
 
@@ -37,14 +32,13 @@ def previous_request(requests: DataFrame, with_index: bool = False) -> DataFrame
     request), gap_exact_days (unrounded) and, with ``with_index``, seq_index.
     """
     base = named_requests(requests).select("id", "product_id", "created_at", identity_key().alias("ikey"))
-    seq = neighbours_in_group(base, "ikey", "created_at", "id", index=with_index)
-    out = seq.join(identity_sizes(base), "ikey").select(
+    seq = neighbours_in_group(base, "ikey", "created_at", "id", index=with_index, size="identity_size")
+    return seq.select(
         "id", "ikey", "product_id", "created_at", "identity_size",
         F.col("prev.id").alias("prev_id"), F.col("prev.ts").alias("prev_created_at"),
         rounded_gap_days(F.col("created_at"), F.col("prev.ts")).alias("gap_days"),
         elapsed_days(F.col("created_at"), F.col("prev.ts")).alias("gap_exact_days"),
         *(["seq_index"] if with_index else []))
-    return out
 
 
 def request_chains(requests: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -62,9 +56,9 @@ def request_chains(requests: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> D
     rows = marked.select("id", "ikey", "created_at", F.col("_start.id").alias("chain_id"),
                          (F.col("seq_index") - F.col("_start.idx") + 1).alias("chain_position"),
                          F.col("_start.ts").alias("chain_start"))
-    sizes = rows.groupBy("ikey", "chain_id").agg(F.count(F.lit(1)).alias("chain_size"),
-                                                F.max("created_at").alias("chain_end"))
-    return rows.join(sizes, ["ikey", "chain_id"]).select(
+    rows = join_group_totals(rows, ["ikey", "chain_id"], "created_at",
+                             {"chain_size": (F.count(F.lit(1)), F.sum), "chain_end": (F.max("created_at"), F.max)})
+    return rows.select(
         "id", "chain_id", F.col("chain_position").cast("bigint").alias("chain_position"), "chain_size",
         "chain_start", "chain_end")
 

@@ -150,9 +150,13 @@ def report_rows(t: Tables, dates: list[dt.date], cfg: ReportConfig = DEFAULT_CON
     clinics = t.clinics.select(F.col("id").alias("clinic_id"), F.col("external_id").alias("clinic_external_id"),
                                F.col("name").alias("clinic_name"), F.col("emr_enabled_on").alias("clinic_emr_enabled_on"))
 
-    # Joins are grouped by key (request id, clinic, request uuid) so that
-    # consecutive sort-merge joins share one partitioning; the joins that
-    # multiply rows (tied patches, several orders) come last in their group.
+    # One row per clinic, so that the rows of a busy clinic are joined once,
+    # in a join that can be split.  Settings may name clinics that are missing.
+    clinics = clinics.join(vendors, "clinic_id", "full").join(crm, "clinic_id", "left")
+
+    # Joins by request id and by request uuid are grouped, so that consecutive
+    # sort-merge joins share one partitioning; the joins that multiply rows
+    # (tied patches, several orders) come last in their group.
     out = (rows
            .join(products, "product_id", "left")
            .join(_by_id(info), "id", "left")
@@ -160,8 +164,6 @@ def report_rows(t: Tables, dates: list[dt.date], cfg: ReportConfig = DEFAULT_CON
            .join(_by_id(CL.latest_field(current, "raw_panel_code")).drop("patch_id"), "id", "left")
            .join(_by_id(CL.latest_field(current, "status")).drop("patch_id"), "id", "left")
            .join(clinics, "clinic_id", "left")
-           .join(vendors, "clinic_id", "left")
-           .join(crm, "clinic_id", "left")
            .join(volume, ["report_date", "clinic_id"], "left")
            .join(chains, "uuid", "left")
            .join(orders, "uuid", "left")
@@ -287,8 +289,7 @@ def request_profile(t: Tables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """
     checkpoint_root(t.spark)
     facts = CL.patch_facts(CL.parsed_patches(t.patches)).checkpoint(eager=True)
-    newest = keep_group_max(CL.mentions_of(facts), ["order_request_id", "field"], "created_at")
-    current = keep_group_max(newest, ["order_request_id", "field"], "patch_id")
+    current = keep_group_max(CL.mentions_of(facts), ["order_request_id", "field"], "created_at", "patch_id")
     fields = current.groupBy(F.col("order_request_id").alias("id")).agg(
         F.max(F.when(F.col("field") == "status", F.col("value"))).alias("status"),
         F.max(F.when(F.col("field") == "specimen", F.col("value"))).alias("specimen_barcode"),

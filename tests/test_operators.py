@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordecho.operators.latest import keep_group_max
 from ordecho.operators.position import add_position
-from ordecho.operators.sequence import neighbours_in_group, running_last_marked
+from ordecho.operators.sequence import join_group_totals, neighbours_in_group, running_last_marked
 
 BASE = dt.datetime(2024, 2, 1, 23, 0, tzinfo=dt.timezone.utc)
 
@@ -46,6 +46,28 @@ def test_neighbours_and_running_marks_match_a_sort(spark):
     assert got == want
 
 
+def test_sizes_days_and_totals_of_a_hot_key(spark):
+    rows = [*_rows(), (1000, "hot", None, False)]
+    df = spark.createDataFrame(rows, "id long, k string, ts timestamp, mark boolean")
+    seq = neighbours_in_group(df, "k", "ts", "id", size="n", days_ahead=1)
+    got = join_group_totals(seq, ["k"], "ts", {"marks": (F.count_if("mark"), F.sum), "newest": (F.max("ts"), F.max)},
+                            where=F.col("marks") > 0).withColumn("newest", F.col("newest").cast("string")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        group = [g for g in rows if g[1] == r["k"]]
+        assert (r["n"], r["marks"]) == (len(group), sum(g[3] for g in group))
+        assert r["newest"] == max(g[2] for g in group if g[2]).strftime("%Y-%m-%d %H:%M:%S")
+        if r["id"] != 1000:
+            day = next(g[2] for g in group if g[0] == r["id"]).date()
+            assert set(r["days"]) == {g[2].date() for g in group if g[2] and 0 <= (g[2].date() - day).days <= 1}
+
+
+def test_keep_group_max_compares_several_columns(spark):
+    rows = [(1, "x", 5, 1), (2, "x", 5, 2), (3, "x", 4, 9), (4, "y", 1, None), (5, None, 1, 1), (6, "x", 5, 2)]
+    df = spark.createDataFrame(rows, "id int, g string, v int, w int")
+    assert sorted(r["id"] for r in keep_group_max(df, ["g"], "v", "w").collect()) == [2, 6]
+
+
 def test_keep_group_max_keeps_ties_and_null_groups(spark):
     rows = [(1, "x", 5), (2, "x", 5), (3, "x", 4), (4, None, 2), (5, None, 3), (6, "y", None), (7, None, 3)]
     df = spark.createDataFrame(rows, "id long, g string, v long")
