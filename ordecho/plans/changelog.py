@@ -154,7 +154,8 @@ def field_mentions(parsed: DataFrame) -> DataFrame:
     object).  A key counts even when its value is JSON null.
     """
     doc = F.col("doc")
-    return (parsed.where(doc.isNotNull())
+    # A malformed document mentions nothing; filtering on it first would parse every document again.
+    return (parsed
             .select("order_request_id", F.col("id").alias("patch_id"), "created_at",
                     F.explode(F.filter(_field_entries(doc), lambda e: e["present"])).alias("_e"))
             .select("order_request_id", "_e.field", "patch_id", "created_at", "_e.value", "_e.value2"))
