@@ -13,12 +13,18 @@ others, to the partition that holds the counts of its word, and each backoff
 to the partition of the word before it.  What comes back per text is a few
 sums from which its score follows once all counts are known.  Words are told
 apart by 64-bit hashes, the words before them by 48 bits of those.
+
+Words and pairs with ``CROWD`` tokens or more are counted first and their
+counts sent to all tasks.  The tokens of such a word are dealt out by pair, and
+those of such a pair stay where they are, so no partition grows with the
+frequency of a word.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +33,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
-from .textbytes import Texts, chunks, slice_hashes, words, words_in_a_row
+from .textbytes import Texts, chunks, mix, slice_hashes, words, words_in_a_row
 
 PART_BYTES = 8 << 20
 BATCH_TOKENS = 2_000_000
+CROWD = 250_000
 DISCOUNTED = 5
 START, END = np.uint64(0x5374617274), np.uint64(0x456E64 << 32)
-TOKENS, TEXTS, COUNTS, CONTEXTS, BACKOFFS, SUMS = range(6)
+TOKENS, TEXTS, COUNTS, CONTEXTS, BACKOFFS, SUMS, CROWDED = range(7)
 # Each row is a packed block: its kind, the partition it goes to, its batch of texts, and arrays.
 BLOCK = pa.schema([("kind", pa.int32()), ("part", pa.int64()), ("batch", pa.int64()),
                    *((name, pa.binary()) for name in "abcd")])
@@ -68,6 +75,71 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], np.logical_or.reduce([k[1:] != k[:-1] for k in keys])]))
 
 
+def _places(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value stands in a sorted array; -1 if it does not."""
+    if not len(known):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return np.where(known[at] == values, at, -1)
+
+
+class Crowds(NamedTuple):
+    """Words and pairs of very many tokens, sorted, with their counts in the learned texts.
+
+    ``before`` has the words as words before others, and the start of a text.
+    A pair is the place of its first word there times the number of words,
+    plus the place of its second word.
+    """
+
+    words: np.ndarray
+    word_counts: np.ndarray
+    before: np.ndarray
+    pairs: np.ndarray
+    pair_counts: np.ndarray
+
+    def pair(self, word: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Numbers of pairs; -1 if one of the words is not here."""
+        second, first = _places(self.words, word), _places(self.before, before)
+        return np.where((second >= 0) & (first >= 0), first * len(self.words) + second, -1)
+
+
+def _tally(batches: Iterator[pa.RecordBatch], crowds: Crowds | None) -> Iterator[pa.RecordBatch]:
+    """Tokens and learned tokens of each word, or of each pair of the words in ``crowds``."""
+    for batch in batches:
+        learned, first = batch.column(2).to_numpy(zero_copy_only=False).astype(bool), 0
+        for texts in chunks(batch.column(1)):
+            word, before, count = _tokens(texts)
+            own = np.repeat(learned[first:first + len(texts)], count)
+            first += len(texts)
+            if crowds:
+                word = crowds.pair(word, before)
+                word, own = word[word >= 0], own[word >= 0]
+            names, which = np.unique(word, return_inverse=True)
+            yield pa.record_batch({"name": names.view(np.int64), "tokens": np.bincount(which, minlength=len(names)),
+                                   "learned": np.bincount(which, own, len(names)).astype(np.int64)})
+
+
+def find_crowds(rows: DataFrame, least: int) -> Crowds:
+    """The words and pairs with at least so many tokens; ``rows`` are (key, text, learned)."""
+    def frequent(crowds: Crowds | None) -> tuple[np.ndarray, np.ndarray]:
+        found = (rows.mapInArrow(lambda batches: _tally(batches, crowds), "name long, tokens long, learned long")
+                 .groupBy("name").agg(F.sum("tokens").alias("tokens"), F.sum("learned").alias("learned"))
+                 .where(F.col("tokens") >= least).select("name", "learned").collect())
+        return np.array([row[0] for row in found], np.int64), np.array([row[1] for row in found], np.int64)
+
+    words, word_counts = frequent(None)
+    words = words.view(np.uint64)
+    order = np.argsort(words)
+    words, word_counts = words[order], word_counts[order]
+    before = np.unique(np.append(words, START) & np.uint64((1 << 48) - 1))
+    crowds = Crowds(words, word_counts, before, np.zeros(0, np.int64), np.zeros(0, np.int64))
+    if not len(words):
+        return crowds
+    pairs, pair_counts = frequent(crowds)
+    order = np.argsort(pairs)
+    return crowds._replace(pairs=pairs[order], pair_counts=pair_counts[order])
+
+
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every token and of the token before it, and the number of tokens of each text."""
     starts, ends, bounds = words(texts)
@@ -78,7 +150,7 @@ def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, before & np.uint64((1 << 48) - 1), np.diff(bounds) + 1
 
 
-def _deal(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+def _deal(batches: Iterator[pa.RecordBatch], parts: int, crowds: Crowds) -> Iterator[pa.RecordBatch]:
     """Cut texts into tokens and pack them by the partition of their word."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
@@ -89,21 +161,36 @@ def _deal(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBa
             last += len(texts)
             if last == len(batch) or sum(len(word) for word, _, _ in held) >= BATCH_TOKENS:
                 number += 1
-                yield pa.RecordBatch.from_pylist(_packed(batch.slice(first, last - first), held, number, parts), BLOCK)
+                yield pa.RecordBatch.from_pylist(_packed(batch.slice(first, last - first), held, number, parts, crowds), BLOCK)
                 first, held = last, []
 
 
-def _packed(own: pa.RecordBatch, held: list[tuple[np.ndarray, np.ndarray, np.ndarray]], number: int, parts: int) -> list[dict]:
+def _packed(own: pa.RecordBatch, held: list[tuple[np.ndarray, np.ndarray, np.ndarray]], number: int, parts: int,
+            crowds: Crowds) -> list[dict]:
     word, before, count = map(np.concatenate, zip(*held))
     held.clear()
     owner = np.repeat(np.arange(len(own), dtype=np.uint16 if len(own) < 1 << 16 else np.uint32), count)
+    blocks: list[dict] = []
+    if len(crowds.pairs):
+        pair = _places(crowds.pairs, crowds.pair(word, before))
+        here = pair >= 0
+        _add_texts(blocks, owner[here].astype(np.int64), np.array([number]), before[here],
+                   crowds.word_counts[_places(crowds.words, word[here])], crowds.pair_counts[pair[here]],
+                   parts, number % parts, crowds)
+        word, before, owner = word[~here], before[~here], owner[~here]
     order = np.argsort(word)
     word, before, owner = word[order], before[order], owner[order]
-    part = ((word >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    crowded = _places(crowds.words, word) >= 0
+    spot = word.copy()
+    spot[crowded] = mix(word[crowded] ^ mix(before[crowded]))
+    part = (((spot >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.uint16 if parts <= 1 << 16 else np.int64)
+    if crowded.any():
+        order = np.argsort(part, kind="stable")
+        word, before, owner, part = word[order], before[order], owner[order], part[order]
     learned = np.packbits(own.column(2).to_numpy(zero_copy_only=False).astype(bool))
     ids = own.column(0)
-    blocks = [_block(TEXTS, number % parts, number, ids.fill_null(0).to_numpy().astype(np.int64),
-                     np.packbits(ids.is_null().to_numpy(zero_copy_only=False)))]
+    blocks.append(_block(TEXTS, number % parts, number, ids.fill_null(0).to_numpy().astype(np.int64),
+                         np.packbits(ids.is_null().to_numpy(zero_copy_only=False))))
     cuts = [*_runs(part).tolist(), len(word)]
     for a, b in zip(cuts, cuts[1:]):
         first = _runs(word[a:b])
@@ -113,7 +200,32 @@ def _packed(own: pa.RecordBatch, held: list[tuple[np.ndarray, np.ndarray, np.nda
     return blocks
 
 
-def _count(table: pa.Table, parts: int) -> pa.Table:
+def _add_texts(out: list[dict], owner: np.ndarray, numbers: np.ndarray, before: np.ndarray, c_word: np.ndarray,
+               c_pair: np.ndarray, parts: int, part: int, crowds: Crowds) -> None:
+    """Add the sums per text over tokens with these counts, and the backoffs they need."""
+    if not len(owner):
+        return
+    texts, which = np.unique(owner, return_inverse=True)
+    unseen = c_pair == 0
+    log = lambda x: np.log10(np.maximum(x, 1))
+    total = lambda x: np.bincount(which, x, len(texts))
+    whole = np.stack([total(None), total(c_word > 0), *(total(c_pair == r) for r in range(1, DISCOUNTED + 1)),
+                      total(unseen & (c_word > 0)), total(c_word == 0)], axis=1).astype(np.uint32)
+    logs = np.stack([total(np.log10(c_word + 1)), total(log(c_pair) + unseen * log(c_word))], axis=1)
+    cuts = [*_runs(texts >> 32).tolist(), len(texts)]
+    for a, b in zip(cuts, cuts[1:]):
+        out.append(_block(SUMS, 0, int(numbers[texts[a] >> 32]), texts[a:b].astype(np.uint32), whole[a:b], logs[a:b]))
+    ask = np.flatnonzero(unseen)
+    crowded = _places(crowds.before, before[ask]) >= 0
+    # All tasks know the weights after crowded words, so these backoffs can stay together.
+    for some, to in ((ask[~crowded], None), (ask[crowded], part)):
+        some = some[np.argsort(before[some])]
+        if len(some):
+            _by_context(out, BACKOFFS, parts, to, before[some], numbers[owner[some] >> 32][None, :],
+                        (owner[some] & 0xFFFFFFFF)[None, :])
+
+
+def _count(table: pa.Table, parts: int, crowds: Crowds) -> pa.Table:
     """Count the words and pairs of one partition; return sums per text, contexts and backoffs."""
     out, held = [], []
     for row in table.to_pylist():
@@ -134,23 +246,15 @@ def _count(table: pa.Table, parts: int) -> pa.Table:
     word, before, owner, learned = word[order], before[order], owner[order], learned[order]
     words_at, pairs_at = _runs(word), _runs(word, before)
     word_count, pair_count = np.add.reduceat(learned, words_at), np.add.reduceat(learned, pairs_at)
+    crowd = _places(crowds.words, word[words_at])
+    alone = word_count[crowd < 0]
+    word_count[crowd >= 0] = crowds.word_counts[crowd[crowd >= 0]]
     of_pair = np.repeat(word_count, np.diff(np.append(np.searchsorted(pairs_at, words_at), len(pairs_at))))
     c_word = np.repeat(word_count, np.diff(np.append(words_at, len(word))))
     c_pair = np.repeat(pair_count, np.diff(np.append(pairs_at, len(word))))
-    totals = np.concatenate([[learned.sum(), (word_count > 0).sum(), (word_count == 1).sum()],
-                             np.bincount(pair_count[pair_count <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)[1:]]).astype(np.int64)
+    totals = np.concatenate([_of_words(alone), _of_pairs(pair_count)])
     out.append(_block(COUNTS, 0, 0, totals))
-    # Sums per text.
-    texts, which = np.unique(owner, return_inverse=True)
-    unseen = c_pair == 0
-    log = lambda x: np.log10(np.maximum(x, 1))
-    total = lambda x: np.bincount(which, x, len(texts))
-    whole = np.stack([total(None), total(c_word > 0), *(total(c_pair == r) for r in range(1, DISCOUNTED + 1)),
-                      total(unseen & (c_word > 0)), total(c_word == 0)], axis=1).astype(np.uint32)
-    logs = np.stack([total(np.log10(c_word + 1)), total(log(c_pair) + unseen * log(c_word))], axis=1)
-    cuts = [*_runs(texts >> 32).tolist(), len(texts)]
-    for a, b in zip(cuts, cuts[1:]):
-        out.append(_block(SUMS, 0, int(numbers[texts[a] >> 32]), texts[a:b].astype(np.uint32), whole[a:b], logs[a:b]))
+    _add_texts(out, owner, numbers, before, c_word, c_pair, parts, held[0]["part"], crowds)
     # What each word before needs for its backoff weight: how many pairs it began how often, and their words' counts.
     seen = np.flatnonzero(pair_count > 0)
     seen = seen[np.argsort(before[pairs_at[seen]])]
@@ -158,22 +262,65 @@ def _count(table: pa.Table, parts: int) -> pa.Table:
     at = _runs(context)
     if len(at):
         begun = np.stack([np.add.reduceat(count == r, at, dtype=np.uint32) for r in range(1, DISCOUNTED + 1)])
-        _by_context(out, CONTEXTS, parts, context[at], begun, np.add.reduceat(weight, at)[None, :])
-    ask = np.flatnonzero(unseen)
-    ask = ask[np.argsort(before[ask])]
-    if len(ask):
-        _by_context(out, BACKOFFS, parts, before[ask], numbers[owner[ask] >> 32][None, :], (owner[ask] & 0xFFFFFFFF)[None, :])
+        context, weight = context[at], np.add.reduceat(weight, at)[None, :]
+        crowded = _places(crowds.before, context) >= 0
+        for kind, some in ((CONTEXTS, ~crowded), (CROWDED, crowded)):
+            if some.any():
+                _by_context(out, kind, parts, None if kind == CONTEXTS else 0, context[some], begun[:, some], weight[:, some])
     return pa.Table.from_pylist(out, BLOCK)
 
 
-def _by_context(out: list[dict], kind: int, parts: int, context: np.ndarray, *columns: np.ndarray) -> None:
+def _of_words(counts: np.ndarray) -> np.ndarray:
+    """Learned tokens, words seen, and words seen once."""
+    return np.array([counts.sum(), (counts > 0).sum(), (counts == 1).sum()], np.int64)
+
+
+def _of_pairs(counts: np.ndarray) -> np.ndarray:
+    """How many pairs were seen once, twice and so on."""
+    return np.bincount(counts[counts <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)[1:].astype(np.int64)
+
+
+def _by_context(out: list[dict], kind: int, parts: int, to: int | None, context: np.ndarray, *columns: np.ndarray) -> None:
+    """Pack rows sorted by context for the partitions of their contexts, or all for partition ``to``."""
+    if to is not None:
+        out.append(_block(kind, to, 0, _six_bytes(context), *columns))
+        return
     part = (((context >> np.uint64(16)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
     cuts = [*_runs(part).tolist(), len(part)]
     for a, b in zip(cuts, cuts[1:]):
         out.append(_block(kind, int(part[a]), 0, _six_bytes(context[a:b]), *(c[:, a:b] for c in columns)))
 
 
-def _backoff(table: pa.Table, discounts: np.ndarray, mass: int) -> pa.Table:
+def _weights(begun: np.ndarray, weight: np.ndarray, discounts: np.ndarray, mass: int) -> np.ndarray:
+    """Logarithms of backoff weights, from the pairs begun 1 to 5 times and the counts of their second words."""
+    return np.log10((1 + (np.arange(1, DISCOUNTED + 1) * (1 - discounts)) @ begun) / (1 - weight / mass))
+
+
+def _crowded_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            begun = _unpack(row["b"], np.uint32).reshape(DISCOUNTED, -1).astype(np.int64)
+            yield pa.record_batch([_from_six(row["a"]).astype(np.int64), *begun, _unpack(row["c"], np.int64)],
+                                  ["context", *(f"n{r}" for r in range(1, DISCOUNTED + 1)), "weight"])
+
+
+def _crowded_weights(counted: DataFrame, crowds: Crowds, discounts: np.ndarray, mass: int) -> np.ndarray:
+    """Logarithms of the backoff weights after the words of ``crowds.before``."""
+    names = [*(f"n{r}" for r in range(1, DISCOUNTED + 1)), "weight"]
+    sums = np.zeros((DISCOUNTED + 1, len(crowds.before)), np.int64)
+    for row in (counted.where(F.col("kind") == CROWDED)
+                .mapInArrow(_crowded_contexts, ", ".join(f"{name} long" for name in ["context", *names]))
+                .groupBy("context").agg(*(F.sum(name) for name in names)).collect()):
+        sums[:, np.searchsorted(crowds.before, np.uint64(row[0]))] = row[1:]
+    seen = crowds.pair_counts > 0
+    first, second = np.divmod(crowds.pairs[seen], max(1, len(crowds.words)))
+    np.add.at(sums[-1], first, crowds.word_counts[second])
+    few = crowds.pair_counts[seen] <= DISCOUNTED
+    np.add.at(sums, (crowds.pair_counts[seen][few] - 1, first[few]), 1)
+    return _weights(sums[:-1], sums[-1], discounts, mass)
+
+
+def _backoff(table: pa.Table, discounts: np.ndarray, mass: int, crowded: np.ndarray, crowded_weights: np.ndarray) -> pa.Table:
     """Sum the logarithms of the backoff weights that each text needs from this partition."""
     rows = table.to_pylist()
     known = [row for row in rows if row["kind"] == CONTEXTS]
@@ -184,15 +331,14 @@ def _backoff(table: pa.Table, discounts: np.ndarray, mass: int) -> pa.Table:
     begun = np.concatenate([np.zeros((DISCOUNTED, 0)), *(_unpack(row["b"], np.uint32).reshape(DISCOUNTED, -1) for row in known)], axis=1)
     weight = np.concatenate([np.zeros(0, np.int64), *(_unpack(row["c"], np.int64) for row in known)])
     context, which = np.unique(context, return_inverse=True)
-    left = 1 + np.bincount(which, (np.arange(1, DISCOUNTED + 1) * (1 - discounts)) @ begun, len(context))
-    value = np.log10(left / (1 - np.bincount(which, weight, len(context)) / mass))
+    begun = np.stack([np.bincount(which, row, len(context)) for row in begun])
+    value = _weights(begun, np.bincount(which, weight, len(context)), discounts, mass)
     want = np.concatenate([_from_six(row["a"]) for row in asked])
     batch, text = (np.concatenate([_unpack(row[name], np.int64) for row in asked]) for name in "bc")
-    at = np.searchsorted(context, want)
-    found = at < len(context)
-    found[found] = context[at[found]] == want[found]
     gain = np.zeros(len(want))  # after an unknown word the weight is 1
-    gain[found] = value[at[found]]
+    for known, values in ((context, value), (crowded, crowded_weights)):
+        at = _places(known, want)
+        gain[at >= 0] = values[at[at >= 0]]
     order = np.lexsort((text, batch))
     batch, text, gain = batch[order], text[order], gain[order]
     first = _runs(batch, text)
@@ -251,15 +397,17 @@ def score_texts(texts: DataFrame, learned: str, key: str = "doc_id", text: str =
     size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
     parts = max(4, -(-size // PART_BYTES))
     rows = texts.select(F.col(key).cast("long"), F.col(text), F.coalesce(F.col(learned), F.lit(False)))
-    dealt = rows.mapInArrow(lambda batches: _deal(batches, parts), BLOCK_SQL)
-    counted = stored(dealt.repartition(parts, "part").groupBy("part").applyInArrow(lambda table: _count(table, parts), BLOCK_SQL),
+    crowds = find_crowds(rows, CROWD)
+    dealt = rows.mapInArrow(lambda batches: _deal(batches, parts, crowds), BLOCK_SQL)
+    counted = stored(dealt.repartition(parts, "part").groupBy("part").applyInArrow(lambda table: _count(table, parts, crowds), BLOCK_SQL),
                      "word-counts")
     # One row of totals per partition.
     totals = sum((_unpack(row[0], np.int64) for row in counted.where(F.col("kind") == COUNTS).select("a").toLocalIterator()),
-                 np.zeros(4 + DISCOUNTED, np.int64))
+                 np.concatenate([_of_words(crowds.word_counts), _of_pairs(crowds.pair_counts)]))
     discounts, mass = good_turing(totals[3:]), int(totals[0] + max(totals[2], 1))
+    weights = _crowded_weights(counted, crowds, discounts, mass)
     backoffs = (counted.where(F.col("kind").isin(CONTEXTS, BACKOFFS)).groupBy("part")
-                .applyInArrow(lambda table: _backoff(table, discounts, mass), BLOCK_SQL))
+                .applyInArrow(lambda table: _backoff(table, discounts, mass, crowds.before, weights), BLOCK_SQL))
     names = [key, "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return (counted.where(F.col("kind").isin(TEXTS, SUMS)).unionByName(backoffs).groupBy("batch")
             .applyInArrow(lambda table: _finish(table, discounts, totals, names),

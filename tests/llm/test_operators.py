@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 from ordecho.llm import bpe, chat, decontamination, html_text, language_model, quality, queries, simhash, toxicity, url_filter, warc
 from ordecho.llm.html_blocks import blocks
@@ -123,7 +124,9 @@ def test_toxicity_tolerates_inserted_characters(spark):
     assert all(r["toxicity"] < 0.5 for r in toxicity.with_toxicity(new, nothing).collect())
 
 
-def test_language_model(docs):
+@pytest.mark.parametrize("crowd", [language_model.CROWD, 40, 2])
+def test_language_model(docs, monkeypatch, crowd):
+    monkeypatch.setattr(language_model, "CROWD", crowd)
     rows = language_model.score_texts(docs.selectExpr("doc_id", "text", "doc_id % 5 != 0 as learned"), "learned").collect()
     texts = {i: ["<start>", *plain_words(text), "<end>"] for i, text in ROWS}
     words, pairs, before = Counter(), Counter(), Counter()
@@ -159,6 +162,16 @@ def test_language_model(docs):
         assert row["n_known"] == sum(words[w] > 0 for w in text[1:])
 
 
+def test_tokens_of_a_frequent_word_are_spread(spark):
+    texts = [(i, " ".join(f"the w{RNG.randrange(3000)} of the" for _ in range(50)), True) for i in range(100)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, learned boolean")
+    crowds = language_model.find_crowds(rows, 1000)
+    dealt = rows.mapInArrow(lambda batches: language_model._deal(batches, 16, crowds), language_model.BLOCK_SQL)
+    # Six bytes a token; "the" has 10,000 of 20,100.
+    sizes = dealt.where(f"kind = {language_model.TOKENS}").groupBy("part").agg(F.sum(F.octet_length("b")) / 6).collect()
+    assert max(size for _, size in sizes) < 2500
+
+
 def test_article_blocks():
     weights, rng = html_text.train(), random.Random(11)
     right = total = 0
