@@ -5,8 +5,8 @@ with other characters between them, the less the wider the gaps.  So a word
 with inserted, replaced or appended characters stays close to the insult it
 was made from.  The machine sees words through their kernel values with a few
 landmark words (the Nyström map) and learns from labelled sentences: a word
-counts as toxic when it is spread over sentences of toxic texts and missing
-from those of clean ones.
+counts as toxic when it is spread over sentences of toxic texts and much rarer
+in those of clean ones.
 
 The kernel has finitely many features, so the decision function collapses into
 one weight per subsequence: scoring a text is a table lookup per subsequence.
@@ -36,6 +36,8 @@ GAP_DECAY = 0.6
 TOP_WORDS = 3
 FLOOR = -1.5
 
+# A toxic word is at least so many times as frequent in toxic sentences as in clean ones.
+TOXIC_RATE = 4
 _PUNCTUATION = byte_table(bytes(b for b in range(128) if not chr(b).isalnum() and b not in WHITE_SPACE))
 # Codes 1-26 letters, 27-36 digits, 37-62 bytes of other characters, 63 the edges of a word.
 _EDGE = 63
@@ -178,8 +180,23 @@ def _words_of_sentences(sample: DataFrame) -> DataFrame:
              .select(F.filter(F.split(plain, r"\s+"), lambda w: w != "").alias("w"), "toxic")
              .select(F.explode(F.arrays_zip(F.col("w").alias("word"), F.concat(F.array(F.lit("")), "w").alias("before")))
                      .alias("pair"), "toxic").select("pair.*", "toxic")
-             .where(F.length("word").between(3, 40)).groupBy("word", "before").agg(F.min("toxic").alias("toxic")))
-    return pairs.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+             .where(F.length("word").between(3, 40)).groupBy("word", "before")
+             .agg(F.max("toxic").alias("toxic"), F.max(1 - F.col("toxic")).alias("clean")))
+    return pairs.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def _toxic_words(counted: DataFrame, words: int, toxic: int, clean: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of toxic words and those of clean words; words that may be either are in neither.
+
+    A few clean sentences with an insult, quoted or wrongly labelled, leave it toxic.
+    """
+    often = F.col("toxic") * clean >= F.col("clean") * toxic * TOXIC_RATE
+    # So much oftener in toxic sentences only that chance would hardly do it to any word (Chernoff's bound).
+    chance, total = toxic / (toxic + clean), F.col("toxic") + F.col("clean")
+    surprise = (F.col("toxic") * F.log(F.col("toxic") / total / chance)
+                + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / total / (1 - chance))).otherwise(0))
+    return (counted.where(often & (F.col("toxic") >= 3) & (surprise >= float(np.log(words)))),
+            counted.where(~often & (F.col("clean") > 0)))
 
 
 def _machine(toxic: list[str], clean: list[str]) -> tuple[np.ndarray, float]:
@@ -211,11 +228,8 @@ def fit(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "t
     zero = Model(np.zeros(1 << 18, np.float32), FLOOR, np.array([0.0] * TOP_WORDS + [-5.0]))
     if not total[0] or not total[1] or not total[2]:
         return zero
-    # So often in toxic sentences only that chance would hardly do it to any word.
-    least = max(3, int(np.ceil(np.log(total[0]) / np.log((total[1] + total[2]) / total[1]))))
-    toxic = [row["word"] for row in counted.where((F.col("clean") == 0) & (F.col("toxic") >= least))
-             .orderBy(F.desc("toxic"), "word").limit(WORDS).collect()]
-    known_clean = counted.where("clean > 0")
+    known_toxic, known_clean = _toxic_words(counted, *total)
+    toxic = [row["word"] for row in known_toxic.orderBy(F.desc("toxic"), "word").limit(WORDS).collect()]
     clean = [row["word"] for row in known_clean.orderBy(F.desc("clean"), "word").limit(WORDS // 4).collect()]
     clean += [row["word"] for row in known_clean.orderBy(F.xxhash64("word")).limit(WORDS // 4).collect()]
     if not toxic or not clean:

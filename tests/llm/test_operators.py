@@ -134,6 +134,22 @@ def test_language_model(docs, monkeypatch, crowd):
         if i % 5:
             words.update(text[1:])
             pairs.update(zip(text, text[1:]))
+def test_toxicity_learns_insults_that_clean_texts_quote(spark):
+    # The insults are invented stems; two texts labelled clean hold all of them.
+    rng = random.Random(3)
+    insults = [stem + end for stem in ("gruzb", "vokwam") for end in ("", "an", "re", "ti", "en")]
+    def text(added):
+        words = ["".join(rng.choices(["an", "re", "ou", "ti", "sh", "en"], k=rng.randint(1, 4))) for _ in range(60)]
+        for word in added:
+            words.insert(rng.randrange(60), word)
+        return " ".join(words)
+    rows = [(i, text(insults if i in (1, 2) else rng.choices(insults, k=5 * (i % 3 == 0))), int(i % 3 == 0)) for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(frame, frame.where("doc_id < 300"))
+    held = toxicity.with_toxicity(frame.where("doc_id >= 300"), model).collect()
+    assert sum((r["toxicity"] >= 0.5) == bool(r["toxic"]) for r in held) >= 0.97 * len(held)
+
+
             before.update(text[:-1])
     once = max(1, sum(n == 1 for n in words.values()))
     total, by_count = sum(words.values()), Counter(pairs.values())
