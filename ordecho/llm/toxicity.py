@@ -3,7 +3,8 @@
 Two words are alike when they share subsequences of three characters, also
 with other characters between them, the less the wider the gaps.  So a word
 with inserted, replaced or appended characters stays close to the insult it
-was made from.  The machine sees words through their kernel values with a few
+was made from.  One-letter words in a row are read as one word, so blanks between
+an insult's letters do not hide it.  The machine sees words through their kernel values with a few
 landmark words (the Nyström map) and learns from labelled sentences: a word
 counts as toxic when it is spread over sentences of toxic texts and much rarer
 in those of clean ones.
@@ -35,9 +36,9 @@ SPAN = 5
 GAP_DECAY = 0.6
 TOP_WORDS = 3
 FLOOR = -1.5
-
 # A toxic word is at least so many times as frequent in toxic sentences as in clean ones.
 TOXIC_RATE = 4
+
 _PUNCTUATION = byte_table(bytes(b for b in range(128) if not chr(b).isalnum() and b not in WHITE_SPACE))
 # Codes 1-26 letters, 27-36 digits, 37-62 bytes of other characters, 63 the edges of a word.
 _EDGE = 63
@@ -45,6 +46,8 @@ _CODES = np.zeros(256, np.int32)
 for _b in range(256):
     _CODES[_b] = (_b - 96 if 97 <= _b <= 122 else _b - 64 if 65 <= _b <= 90 else _b - 21 if 48 <= _b <= 57
                   else 37 + _b % 26 if _b >= 128 else 0)
+# Bytes of a character, by its first byte.
+_CHARACTER = np.array([1 if b < 0xC0 else 2 if b < 0xE0 else 3 if b < 0xF0 else 4 for b in range(256)])
 _SHAPES = [(a, b, GAP_DECAY ** (b - 2)) for b in range(2, SPAN) for a in range(1, b)]
 
 
@@ -54,11 +57,17 @@ def _coded(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     bounds = np.concatenate([[0], np.cumsum(keep)])[texts.bounds]
     texts = Texts(texts.data[keep], bounds)
     starts, ends, per_text = words(texts)
-    lengths = ends - starts + 2
+    sizes = ends - starts
+    letter = sizes == _CHARACTER[texts.data[starts]]
+    opens = np.ones(len(starts), bool)
+    opens[1:] = ~(letter[1:] & letter[:-1])
+    opens[per_text[:-1][per_text[:-1] < len(starts)]] = True
+    number = np.cumsum(opens)
+    lengths = np.bincount(number, sizes, int(opens.sum()) + 1)[1:].astype(np.int64) + 2
     to = np.cumsum(lengths) - lengths
     codes = np.full(int(lengths.sum()), _EDGE, np.int32)
-    codes[spread(to + 1, ends - starts)] = _CODES[texts.data[spread(starts, ends - starts)]]
-    return codes, to, lengths, per_text
+    codes[spread(np.cumsum(sizes) - sizes + 2 * number - 1, sizes)] = _CODES[texts.data[spread(starts, sizes)]]
+    return codes, to, lengths, np.concatenate([[0], number])[per_text]
 
 
 def _norms(lengths: np.ndarray) -> np.ndarray:

@@ -127,6 +127,9 @@ def test_toxicity_tolerates_inserted_characters(spark):
 @pytest.mark.parametrize("crowd", [language_model.CROWD, 40, 2])
 def test_language_model(docs, monkeypatch, crowd):
     monkeypatch.setattr(language_model, "CROWD", crowd)
+    gaps = spark.createDataFrame([("an re g r u z b a n shou v o k w a m t i",), ("an re s h o u a n t i shen",)], "text string")
+    scores = [r["toxicity"] for r in toxicity.with_toxicity(gaps, model).collect()]
+    assert scores[0] >= 0.5 > scores[1]
     rows = language_model.score_texts(docs.selectExpr("doc_id", "text", "doc_id % 5 != 0 as learned"), "learned").collect()
     texts = {i: ["<start>", *plain_words(text), "<end>"] for i, text in ROWS}
     words, pairs, before = Counter(), Counter(), Counter()
