@@ -117,19 +117,21 @@ def _hits(part: Texts, patterns: list[Patterns]) -> tuple[np.ndarray, list[list[
     """Word count of each text, and its hits (first word, end, item); overlapping hits of an item are one."""
     row, starts, _, bounds = _row(part)
     hits: list[list[tuple[int, int, int]]] = [[] for _ in range(len(part))]
+    found = [np.zeros((3, 0), np.int64)]
     for table in patterns:
         place, pattern = table.find(row)
-        word = np.searchsorted(starts, place)
-        text = np.searchsorted(bounds, word, side="right") - 1
-        item, first = table.items[pattern], word - bounds[text]
-        order = np.lexsort((first, item, text))
-        for t, i, a, b in zip(text[order].tolist(), item[order].tolist(), first[order].tolist(),
-                              (first + table.sizes[pattern])[order].tolist()):
-            last = hits[t][-1] if hits[t] else None
-            if last and last[2] == i and a <= last[1]:
-                hits[t][-1] = (last[0], max(b, last[1]), i)
-            else:
-                hits[t].append((a, b, i))
+        found.append(np.stack([np.searchsorted(starts, place), table.sizes[pattern], table.items[pattern]]))
+    # An item's windows can be in several tables, so hits are merged when all are known.
+    word, size, item = np.concatenate(found, axis=1)
+    text = np.searchsorted(bounds, word, side="right") - 1
+    first = word - bounds[text]
+    order = np.lexsort((first, item, text))
+    for t, i, a, b in zip(text[order].tolist(), item[order].tolist(), first[order].tolist(), (first + size)[order].tolist()):
+        last = hits[t][-1] if hits[t] else None
+        if last and last[2] == i and a <= last[1]:
+            hits[t][-1] = (last[0], max(b, last[1]), i)
+        else:
+            hits[t].append((a, b, i))
     return np.diff(bounds), hits
 
 

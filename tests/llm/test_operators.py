@@ -104,6 +104,13 @@ def test_benchmark_passages(docs, spark):
         assert (row["n_words"], row["hit"], row["items"]) == (len(words), len(hit), sorted(str(i) for i in ids if i is not None))
 
 
+def test_benchmark_passage_of_long_and_short_words(spark):
+    item = "Compute the value of 1 2 3 4 5 6 7 8 9 0"
+    frame = spark.createDataFrame([(1, f"so {item} then")], "item_id long, text string")
+    found = decontamination.find_benchmark(frame, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [tuple(hit) for hit in found.first()["hits"]] == [(1, 15, "1")]
+
+
 def test_toxicity_tolerates_inserted_characters(spark):
     # The insults are invented stems; toxic texts hold them with random endings.
     rng = random.Random(2)
