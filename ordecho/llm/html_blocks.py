@@ -9,6 +9,8 @@ from typing import NamedTuple
 # Quoted attribute values may hold ">"; a comment ends at "-->" or with the page.
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# A slash right after an unquoted value belongs to the value.
+_OPEN_VALUE = re.compile(r"""=\s*[^\s"']+\Z""")
 _NAME = re.compile(r"[a-z]+")
 
 # Their content is no text of the page.
@@ -80,6 +82,9 @@ def blocks(page: str) -> list[Block]:
                     close(depth)
                     break
             continue
+        if tag in ("svg", "math") and match[3].endswith("/") and not _OPEN_VALUE.search(match[3]):
+            flush()
+            continue
         if tag in SILENT:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             flush() if tag not in ("script", "style", "noscript", "template") else None

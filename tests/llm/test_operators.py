@@ -127,23 +127,13 @@ def test_toxicity_tolerates_inserted_characters(spark):
     new = spark.createDataFrame([("an re gruzxban shou vok-wamti",), ("",), (None,)], "text string")
     scores = [r["toxicity"] for r in toxicity.with_toxicity(new, model).collect()]
     assert scores[0] >= 0.5 > max(scores[1:])
+    gaps = spark.createDataFrame([("an re g r u z b a n shou v o k w a m t i",), ("an re s h o u a n t i shen",)], "text string")
+    scores = [r["toxicity"] for r in toxicity.with_toxicity(gaps, model).collect()]
+    assert scores[0] >= 0.5 > scores[1]
     nothing = toxicity.fit(frame, frame.where("false"))
     assert all(r["toxicity"] < 0.5 for r in toxicity.with_toxicity(new, nothing).collect())
 
 
-@pytest.mark.parametrize("crowd", [language_model.CROWD, 40, 2])
-def test_language_model(docs, monkeypatch, crowd):
-    monkeypatch.setattr(language_model, "CROWD", crowd)
-    gaps = spark.createDataFrame([("an re g r u z b a n shou v o k w a m t i",), ("an re s h o u a n t i shen",)], "text string")
-    scores = [r["toxicity"] for r in toxicity.with_toxicity(gaps, model).collect()]
-    assert scores[0] >= 0.5 > scores[1]
-    rows = language_model.score_texts(docs.selectExpr("doc_id", "text", "doc_id % 5 != 0 as learned"), "learned").collect()
-    texts = {i: ["<start>", *plain_words(text), "<end>"] for i, text in ROWS}
-    words, pairs, before = Counter(), Counter(), Counter()
-    for i, text in texts.items():
-        if i % 5:
-            words.update(text[1:])
-            pairs.update(zip(text, text[1:]))
 def test_toxicity_learns_insults_that_clean_texts_quote(spark):
     # The insults are invented stems; two texts labelled clean hold all of them.
     rng = random.Random(3)
@@ -160,6 +150,16 @@ def test_toxicity_learns_insults_that_clean_texts_quote(spark):
     assert sum((r["toxicity"] >= 0.5) == bool(r["toxic"]) for r in held) >= 0.97 * len(held)
 
 
+@pytest.mark.parametrize("crowd", [language_model.CROWD, 40, 2])
+def test_language_model(docs, monkeypatch, crowd):
+    monkeypatch.setattr(language_model, "CROWD", crowd)
+    rows = language_model.score_texts(docs.selectExpr("doc_id", "text", "doc_id % 5 != 0 as learned"), "learned").collect()
+    texts = {i: ["<start>", *plain_words(text), "<end>"] for i, text in ROWS}
+    words, pairs, before = Counter(), Counter(), Counter()
+    for i, text in texts.items():
+        if i % 5:
+            words.update(text[1:])
+            pairs.update(zip(text, text[1:]))
             before.update(text[:-1])
     once = max(1, sum(n == 1 for n in words.values()))
     total, by_count = sum(words.values()), Counter(pairs.values())
@@ -215,6 +215,11 @@ def test_main_text_of_odd_pages(spark):
     assert [r["text"] for r in rows][:3] == ["A&B one two three four", "", ""]
 
 
+def test_self_closed_drawings_hide_no_text():
+    page = "<p>one</p><svg class='a'/><p>two</p><math/><p>three</p><svg><text>no</text></svg><math><mi>x</mi></math><svg width=1/>no</svg>"
+    assert [block.text for block in blocks(page)] == ["one", "two", "three"]
+
+
 def test_archives_with_record_starts_inside_payloads(spark, scratch):
     # A payload that holds a whole made-up record, and ones that begin or end like records.
     nested = "a WARC/1.1\r\nWARC-Record-ID: <urn:page:7>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\nü"
