@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir, stored
-from . import bpe, chat, decontamination, html_text, language_model, quality, simhash, toxicity, url_filter, warc
+from . import (bpe, chat, decontamination, html_text, language_model, quality, simhash, token_counts, toxicity, url_filter,
+               warc)
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER, CONTEXT_TOKENS = "byte_bpe_50k.json", 1024
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
 WINDOW_WORDS = 10
 BLOCKED, ALLOWED = ("net/", "example.com/de/"), ("example.net/en/", "org/fr/")
@@ -115,3 +117,16 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     scored = language_model.score_texts(documents, "learned")
     return scored.select("doc_id", (_part("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def text_lengths(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a model's context.
+
+    ``folder`` holds the tokenizer file (default: the folder that TOKENIZER_DIR names).
+    """
+    documents = table(spark, root, "documents").select("doc_id", "text")
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return documents.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.token_count(documents, path).alias("n_tokens")).withColumn(
+        "over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
