@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir, stored
-from . import (bpe, chat, decontamination, html_text, language_model, quality, simhash, token_counts, toxicity, url_filter,
-               warc)
+from . import (bpe, chat, decontamination, html_text, language_model, quality, simhash, source_audit, token_counts, toxicity,
+               url_filter, warc)
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER, CONTEXT_TOKENS = "byte_bpe_50k.json", 1024
@@ -130,3 +130,8 @@ def text_lengths(spark: SparkSession, root: str, folder: str | None = None) -> D
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         token_counts.token_count(documents, path).alias("n_tokens")).withColumn(
         "over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Distance of every source from the others of its language, and the terms that mark it."""
+    return source_audit.audit_sources(table(spark, root, "documents"))
