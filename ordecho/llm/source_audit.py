@@ -57,48 +57,58 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         first = last
 
 
+CHUNKS = "lang string, chunk string, n_docs long, docs array<long>, sources array<struct<source: string, times: long>>"
+
+
+def _starts(changes: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, changes))
+
+
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (lang, source, chunk, times, docs): how often a chunk occurs and the documents that hold it."""
+    """Rows of CHUNKS: the documents of a language that hold a chunk, and how often each source uses it."""
     for batch in (part for whole in batches for part in _slices(whole)):
         chunks, owners = _split(batch.column("text"))
+        if not len(chunks):
+            continue
         coded = chunks.dictionary_encode()
+        lang, source = (batch.column(name).dictionary_encode() for name in ("lang", "source"))
         in_doc, times = np.unique(owners << 32 | coded.indices.to_numpy(), return_counts=True)
         doc, chunk = in_doc >> 32, in_doc & 0xFFFFFFFF
-        lang, source = (batch.column(name).dictionary_encode() for name in ("lang", "source"))
-        pairs = lang.indices.to_numpy().astype(np.int64) << 32 | source.indices.to_numpy()
-        first_of_group, group = np.unique(pairs, return_index=True, return_inverse=True)[1:]
-        key = group[doc] << 32 | chunk
-        order = np.argsort(key, kind="stable")
-        key = key[order]
-        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
-        if not len(starts):
-            continue
-        example = pa.array(first_of_group[key[starts] >> 32])
-        docs = pa.array(batch.column("row").to_numpy()[doc[order]])
+        row = lang.indices.to_numpy().astype(np.int64)[doc] << 32 | chunk
+        user = source.indices.to_numpy()[doc]
+        order = np.lexsort((user, row))
+        row, user = row[order], user[order]
+        new_row = row[1:] != row[:-1]
+        rows, users = _starts(new_row), _starts(new_row | (user[1:] != user[:-1]))
+        sources = pa.StructArray.from_arrays(
+            [source.dictionary.take(pa.array(user[users])), pa.array(np.add.reduceat(times[order], users))], ["source", "times"])
+        bounds = np.append(rows, len(row)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("lang").take(example), batch.column("source").take(example),
-             coded.dictionary.take(pa.array(chunk[order][starts])), pa.array(np.add.reduceat(times[order], starts)),
-             pa.ListArray.from_arrays(pa.array(np.append(starts, len(key)).astype(np.int32)), docs)],
-            ["lang", "source", "chunk", "times", "docs"])
+            [lang.dictionary.take(pa.array(row[rows] >> 32)), coded.dictionary.take(pa.array(row[rows] & 0xFFFFFFFF)),
+             pa.array(np.diff(bounds).astype(np.int64)),
+             pa.ListArray.from_arrays(pa.array(bounds), pa.array(batch.column("row").to_numpy()[doc[order]])),
+             pa.ListArray.from_arrays(pa.array(np.searchsorted(users, bounds).astype(np.int32)), sources)],
+            ["lang", "chunk", "n_docs", "docs", "sources"])
 
 
-def _terms() -> Column:
-    """The distinct terms of a chunk, each with its number of occurrences there."""
-    found = F.regexp_extract_all(F.translate("chunk", string.ascii_uppercase, string.ascii_lowercase), F.lit(TERM), F.lit(0))
-    return F.transform(F.array_distinct(found), lambda term: F.struct(
-        term.alias("term"), F.size(F.filter(found, lambda other: other == term)).alias("repeats")))
+def chunk_terms(chunks: DataFrame) -> DataFrame:
+    """(lang, chunk, n_docs, term): every term of each distinct chunk, as often as it occurs there."""
+    distinct = chunks.groupBy("lang", "chunk").agg(F.sum("n_docs").alias("n_docs"))
+    lower = F.translate("chunk", string.ascii_uppercase, string.ascii_lowercase)
+    return distinct.select("lang", "chunk", "n_docs", F.explode(F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))).alias("term"))
 
 
 def common_terms(terms: DataFrame, chunks: DataFrame, min_docs: int) -> DataFrame:
     """(lang, term) of every term in at least ``min_docs`` documents of its language.
 
-    ``terms`` has a row per (lang, chunk, term) with the chunk's number of
-    documents.  A term lies in at least as many as its commonest chunk, and in
-    no more than all its chunks together.
+    ``terms`` comes from :func:`chunk_terms`.  A term lies in at least as many
+    documents as its commonest chunk, and in no more than all its chunks
+    together.
     """
     bounds = terms.groupBy("lang", "term").agg(F.max("n_docs").alias("least"), F.sum("n_docs").alias("most"))
     bounds = stored(bounds.where(F.col("most") >= min_docs), "term-bounds")
-    doubtful = terms.join(bounds.where(F.col("least") < min_docs), ["lang", "term"]).select("lang", "term", "chunk")
+    doubtful = stored(terms.join(bounds.where(F.col("least") < min_docs), ["lang", "term"]).select("lang", "term", "chunk"),
+                      "doubtful-terms")
     counted = (chunks.select("lang", "chunk", "docs").join(doubtful, ["lang", "chunk"])
                .select("lang", "term", F.explode("docs").alias("doc")).distinct()
                .groupBy("lang", "term").count().where(F.col("count") >= min_docs))
@@ -173,14 +183,13 @@ def audit_sources(documents: DataFrame, min_docs: int = 30, top_terms: int = 50)
     memory for the sources of a language, not for its terms or documents.
     """
     docs = documents.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")))
-    chunks = stored(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        _count_chunks, "lang string, source string, chunk string, times long, docs array<long>"), "chunks")
-    terms = stored(chunks.groupBy("lang", "chunk").agg(F.sum(F.size("docs")).alias("n_docs"))
-                   .select("lang", "chunk", "n_docs", F.inline(_terms())), "chunk-terms")
+    chunks = stored(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_count_chunks, CHUNKS), "chunks")
+    terms = stored(chunk_terms(chunks), "chunk-terms")
     kept = stored(common_terms(terms, chunks, min_docs), "common-terms")
-    counts = stored(chunks.select("lang", "source", "chunk", "times")
-                    .join(terms.join(kept, ["lang", "term"]).select("lang", "chunk", "term", "repeats"), ["lang", "chunk"])
-                    .groupBy("lang", "source", "term").agg(F.sum(F.col("times") * F.col("repeats")).alias("count")), "term-counts")
+    wanted = terms.join(kept, ["lang", "term"]).select("lang", "chunk", "term").hint("shuffle_hash")
+    counts = stored(chunks.select("lang", "chunk", "sources").join(wanted, ["lang", "chunk"])
+                    .select("lang", "term", F.inline("sources"))
+                    .groupBy("lang", "source", "term").agg(F.sum("times").alias("count")), "term-counts")
 
     totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"))
     n_terms = kept.groupBy("lang").agg(F.count("*").alias("n_terms"))
