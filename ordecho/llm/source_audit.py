@@ -109,7 +109,8 @@ def common_terms(terms: DataFrame, chunks: DataFrame, min_docs: int) -> DataFram
     bounds = stored(bounds.where(F.col("most") >= min_docs), "term-bounds")
     doubtful = stored(terms.join(bounds.where(F.col("least") < min_docs), ["lang", "term"]).select("lang", "term", "chunk"),
                       "doubtful-terms")
-    counted = (chunks.select("lang", "chunk", "docs").join(doubtful, ["lang", "chunk"])
+    # Chunks of doubtful terms are rare, so long lists of documents need not travel.
+    counted = (chunks.where(F.col("n_docs") < min_docs).select("lang", "chunk", "docs").join(doubtful, ["lang", "chunk"])
                .select("lang", "term", F.explode("docs").alias("doc")).distinct()
                .groupBy("lang", "term").count().where(F.col("count") >= min_docs))
     sure = bounds.where(F.col("least") >= min_docs)
