@@ -20,16 +20,29 @@ RAW_PANEL_CODE = "$.external_identifiers.raw_panel_code"
 STATUS_NAME = "$.status.display_name"
 
 
+# A number stored under one of the keys that are read as text.  Quotes inside a
+# JSON string are escaped, so a key in quotes is never part of a string.
+_NUMBER_AS_TEXT = (
+    r'("(?:barcode|collection_date|raw_panel_code|display_name|test_offering_name|test_status)"\s*+:\s*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])")
+
+
 def parse_doc(text: str | Column) -> Column:
     """Parse JSON text to VARIANT; NULL for NULL or malformed text.
 
-    The parser stops after the first document, so the text is read as the first
-    of two elements of an array: anything after the document then shows up as
-    another element, or ends the array early.
+    VARIANT keeps a number's value, not how it was written, so numbers under
+    keys that are read as text become strings first: ``12.50`` stays so.  The
+    parser stops after the first document, so the text is read as the first of
+    two elements of an array.  The second is the text's own hash: anything
+    after the document takes its place, and cannot hold the same number.
     """
     c = F.col(text) if isinstance(text, str) else text
-    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]"))), "$", "array<variant>")
-    return F.when(F.size(elements) == 2, F.get(elements, F.lit(0)))
+    c = F.regexp_replace(c, _NUMBER_AS_TEXT, '$1"$2"')
+    seal = F.xxhash64(c)
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), seal.cast("string"), F.lit("]"))),
+                                 "$", "array<variant>")
+    sealed = F.try_variant_get(F.get(elements, F.lit(1)), "$", "bigint") == seal
+    return F.when((F.size(elements) == 2) & sealed, F.get(elements, F.lit(0)))
 
 
 def is_object(doc: Column) -> Column:

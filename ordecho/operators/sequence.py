@@ -107,3 +107,18 @@ def running_last_marked(df: DataFrame, key: str, ts: str, tiebreak: str, marked:
     return (rows.join(summary, [key, "_bucket"], "left")
             .withColumn(out, F.coalesce("_lmark", "_cmark"))
             .drop("_bucket", "_mark", "_lmark", "_cmark"))
+
+
+def running_total(df: DataFrame, key: str, ts: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over a key's rows up to and including the row's time.
+
+    Split by hours like :func:`neighbours_in_group`; rows at the same time
+    count for each other.
+    """
+    rows = df.withColumn("_bucket", hour_bucket(ts))
+    summary = rows.groupBy(key, "_bucket").agg(F.sum(value).alias("_sum"))
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(key, "_bucket", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    here = Window.partitionBy(key, "_bucket").orderBy(ts)
+    return (rows.withColumn("_here", F.sum(value).over(here)).join(summary, [key, "_bucket"])
+            .withColumn(out, F.col("_before") + F.col("_here")).drop("_bucket", "_before", "_here"))

@@ -8,6 +8,9 @@ requests of interest, so no JSON is parsed for requests a report never shows.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from ordecho.config import DEFAULT_CONFIG, ReportConfig
 from ordecho.functions import jsonfn as J
 from ordecho.operators.latest import keep_group_max
 from ordecho.operators.strings import ordered_join
+from ordecho.session import stored
 
 TEST_ORDER = "test_offering_name ASC NULLS LAST, patch_id, position"
 FIELDS = ("specimen", "raw_panel_code", "status")
@@ -251,3 +255,55 @@ def validate_patches(patches: DataFrame, quarantine: str) -> DataFrame:
     bad = parsed.where(~(F.col("doc").isNotNull() & J.is_object(F.col("doc")))).select("id", "data")
     bad.write.mode("overwrite").parquet(quarantine)
     return checked
+
+
+def state_at_orders(parsed: DataFrame, requests: DataFrame, lab_orders: DataFrame) -> DataFrame:
+    """Specimen, panel code and status of a request when each of its lab orders was placed.
+
+    Orders and changes of a request form one timeline; an order takes, for
+    every field, the last change that mentions it at or before the order's
+    time, the highest patch id among several at one time.
+    """
+    entries = F.filter(_field_entries(F.col("doc")), lambda e: e["present"])
+    found = parsed.select("order_request_id", "created_at", F.col("id").alias("patch_id"), entries.alias("_entries"))
+
+    def mention(field: str):
+        return F.transform(F.filter("_entries", lambda e: e["field"] == field), lambda e: F.struct(
+            F.col("patch_id").alias("patch_id"), e["value"].alias("value"), e["value2"].alias("value2")))
+
+    changes = found.where(F.size("_entries") > 0).select(
+        "order_request_id", "created_at", "patch_id", *(F.get(mention(f), F.lit(0)).alias(f) for f in FIELDS))
+    orders = (lab_orders.select(F.col("id").alias("lab_order_id"), "created_at", F.col("order_request_uuid").alias("uuid"))
+              .join(requests.select(F.col("id").alias("order_request_id"), "uuid"), "uuid").drop("uuid"))
+    past = Window.partitionBy("order_request_id").orderBy("created_at", F.col("patch_id").asc_nulls_last())
+    timeline = changes.unionByName(orders, allowMissingColumns=True).withColumns(
+        {field: F.last(field, ignorenulls=True).over(past) for field in FIELDS})
+    return timeline.where("lab_order_id is not null").select(
+        "lab_order_id", "order_request_id", F.col("created_at").alias("ordered_at"),
+        F.col("specimen.value").alias("specimen_barcode"), F.col("specimen.value2").alias("specimen_collection_date"),
+        F.col("raw_panel_code.value").alias("raw_panel_code"), F.col("status.value").alias("status"),
+        F.col("specimen.patch_id").alias("specimen_patch_id"), F.col("raw_panel_code.patch_id").alias("panel_patch_id"),
+        F.col("status.patch_id").alias("status_patch_id"))
+
+
+def status_paths(parsed: DataFrame, min_share: Fraction = Fraction(1, 1000), min_requests: int = 2) -> DataFrame:
+    """Orders of statuses that at least ``min_requests`` and ``min_share`` of the requests with a status go through.
+
+    A request follows a path if it had the path's statuses in that order,
+    whatever came between.  Paths have two statuses or more.
+    """
+    doc = F.col("doc")
+    set_ = parsed.select("order_request_id", "created_at", "id", J.text_at(doc, J.STATUS_NAME).alias("status")).where("status is not null")
+    order = Window.partitionBy("order_request_id").orderBy("created_at", "id")
+    changed = set_.withColumn("before", F.lag("status").over(order)).where("before is null or before != status")
+    courses = stored(changed.groupBy("order_request_id").agg(
+        F.array_sort(F.collect_list(F.struct("created_at", "id", "status"))).alias("changes")).select(
+        F.transform("changes", lambda c: F.array(c["status"])).alias("sequence")), "status-courses")
+    total, longest = courses.agg(F.count("*"), F.max(F.size("sequence"))).first()
+    needed = max(min_requests, -(-total * min_share.numerator // min_share.denominator))
+    if total < needed:
+        return parsed.sparkSession.createDataFrame([], "path array<string>, requests bigint, share double")
+    # The share is set between two whole numbers of requests, so that rounding cannot move the limit.
+    mined = PrefixSpan(minSupport=(needed - 0.5) / total, maxPatternLength=longest).findFrequentSequentialPatterns(courses)
+    return mined.where(F.size("sequence") > 1).select(
+        F.flatten("sequence").alias("path"), F.col("freq").alias("requests"), (F.col("freq") / F.lit(total)).alias("share"))

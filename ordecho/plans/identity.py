@@ -10,7 +10,7 @@ task ever holds a whole identity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordecho.config import DEFAULT_CONFIG, ReportConfig
@@ -83,6 +83,27 @@ def gap_quantiles(previous: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("_q")[1].alias("p90_days"), F.col("_q")[2].alias("p99_days")))
 
 
+def reorder_survival(requests: DataFrame) -> DataFrame:
+    """Per product, the estimated share of identities without a re-order after n days (Kaplan-Meier).
+
+    An identity is followed from its first request to its second, or to the
+    newest request of the table, where it is censored.
+    """
+    newest = requests.agg(F.max("created_at")).first()[0]
+    rows = previous_request(requests, with_index=True)
+    once = F.col("identity_size") == 1
+    followed = rows.where(once | (F.col("seq_index") == 2)).select(
+        "product_id", once.alias("once"),
+        F.when(once, rounded_gap_days(F.lit(newest), F.col("created_at"))).otherwise(F.col("gap_days")).alias("days"))
+    per_day = followed.groupBy("product_id", "days").agg(
+        F.count_if(~F.col("once")).alias("reorders"), F.count_if("once").alias("censored"))
+    later = Window.partitionBy("product_id").orderBy(F.desc("days"))
+    earlier = Window.partitionBy("product_id").orderBy("days")
+    return (per_day.withColumn("at_risk", F.sum(F.col("reorders") + F.col("censored")).over(later))
+            .withColumn("survival", F.product(1 - F.col("reorders") / F.col("at_risk")).over(earlier))
+            .select("product_id", "days", "at_risk", "reorders", "censored", "survival"))
+
+
 def group_sizes(requests: DataFrame) -> DataFrame:
     """Size, time span and distinct clinics of every identity group."""
     base = named_requests(requests).select("clinic_id", "created_at", identity_key().alias("ikey"))

@@ -21,9 +21,11 @@ from ordecho.config import DEFAULT_CONFIG, ReportConfig
 from ordecho.functions.names import is_named
 from ordecho.functions.timefn import date_range, day_bounds
 from ordecho.plans import changelog as CL
+from ordecho.plans import clinics as CN
 from ordecho.plans import detection as DET
 from ordecho.plans import enrichment as EN
 from ordecho.plans import identity as ID
+from ordecho.plans import matching as MA
 from ordecho.plans import patients as PA
 from ordecho.plans import quality as QU
 from ordecho.plans import report as RP
@@ -140,6 +142,12 @@ def clinic_duplicate_trend(spark: SparkSession, root: str, first: dt.date = MONT
         "duplicate_rate", F.col("reported_requests").cast("double") / F.col("named_requests"))
 
 
+def clinic_rate_changes(spark: SparkSession, root: str, first: dt.date = HISTORY_FIRST,
+                        last: dt.date = HISTORY_LAST, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Runs of weeks between which a clinic's duplicate rate shifts."""
+    return CN.rate_changes(clinic_duplicate_trend(spark, root, first, last, cfg))
+
+
 def rerun_dates(spark: SparkSession, root: str, watermark: int | None = None,
                 cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Report dates whose lookback holds a named request with id above the watermark."""
@@ -239,6 +247,17 @@ def request_field_history(spark: SparkSession, root: str) -> DataFrame:
     return CL.field_history(CL.parsed_patches(_tables(spark, root).patches))
 
 
+def order_state_at_placement(spark: SparkSession, root: str) -> DataFrame:
+    """Specimen, panel code and status of a request as they stood when each of its lab orders was placed."""
+    t = _tables(spark, root)
+    return CL.state_at_orders(CL.parsed_patches(t.patches), t.requests, t.lab_orders)
+
+
+def status_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The frequent orders in which request statuses follow each other."""
+    return CL.status_paths(CL.parsed_patches(_tables(spark, root).patches))
+
+
 def kit_transfer_counts(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per request: kit-transfer patches and all patches."""
     t = _tables(spark, root)
@@ -290,6 +309,11 @@ def reorder_gap_quantiles_approx(spark: SparkSession, root: str, accuracy: int =
     return ID.gap_quantiles(ID.previous_request(_tables(spark, root).requests), accuracy)
 
 
+def reorder_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of identities that have not re-ordered after n days, per product."""
+    return ID.reorder_survival(_tables(spark, root).requests)
+
+
 def identity_group_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Size and span of every identity group."""
     return ID.group_sizes(_tables(spark, root).requests)
@@ -305,6 +329,11 @@ def patient_resolution(spark: SparkSession, root: str) -> DataFrame:
     return PA.resolve_patients(_tables(spark, root).requests)
 
 
+def patient_match_weights(spark: SparkSession, root: str) -> DataFrame:
+    """How sure it is that two requests belong to one patient, given which of their details agree."""
+    return MA.match_weights(_tables(spark, root).requests)
+
+
 def request_exclusions(spark: SparkSession, root: str) -> DataFrame:
     """Requests detection can never report, with the reason."""
     t = _tables(spark, root)
@@ -361,6 +390,17 @@ def redundant_lab_orders(spark: SparkSession, root: str, first: dt.date = HISTOR
     return EN.redundant_orders(groups, t.requests, t.lab_orders, t.kits, t.samples)
 
 
+def open_order_peak(spark: SparkSession, root: str) -> DataFrame:
+    """Per clinic, the most lab orders that waited for their sample at one time, and when."""
+    t = _tables(spark, root)
+    return CN.open_order_peaks(t.requests, t.lab_orders, t.kits, t.samples)
+
+
+def clinic_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of clinics that share unusually many patients."""
+    return CN.clinic_overlap(_tables(spark, root).requests)
+
+
 def clinic_directory(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every clinic with its CRM ids and vendor names."""
     t = _tables(spark, root)

@@ -6,6 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from ordecho.functions import jsonfn as J
 from ordecho.plans import changelog as CL
 from tests.build import TRANSFER, frame, patch, sub_products_doc, tables
 
@@ -152,3 +153,19 @@ def test_request_test_lines_match_a_python_parse(spark, sf001):
     got = [tuple(r) for r in CL.test_lines(CL.parsed_patches(frame(spark, "patches", []).unionByName(
         spark.read.parquet(f"{sf001}/patches.parquet")))).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_numbers_read_as_text_stay_as_written(spark):
+    written = ["12.50", "1e3", "-0", "007", "1.", "100000000000000000000000000000000000000001"]
+    rows = [(i, f'{{"external_identifiers" : {{"raw_panel_code" : {n} , "n": [1.0]}}, "note": "\\"barcode\\": 1.0, 7"}}') for i, n in enumerate(written)]
+    doc = J.parse_doc("data")
+    found = spark.createDataFrame(rows, "id int, data string").select(J.text_at(doc, J.RAW_PANEL_CODE), J.text_at(doc, "$.note")).collect()
+    note = '"barcode": 1.0, 7'
+    assert [tuple(r) for r in found] == [(n, note) if n not in ("007", "1.") else (None, None) for n in written]
+
+
+def test_text_after_a_document_is_malformed(spark):
+    rows = [('{"a":1},0] junk',), ('{"a":1},0',), ('{"a":1} x',), ('{"a":1},',), ('{"a":1}]',), ('{"a":1} ',), ("",), (None,)]
+    doc = J.parse_doc("data")
+    found = spark.createDataFrame(rows, "data string").select(J.is_object(doc)).collect()
+    assert [bool(r[0]) for r in found] == [False] * 5 + [True, False, False]
