@@ -10,6 +10,7 @@ lab orders and by tied newest patches, as the report has always listed them).
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -125,26 +126,28 @@ def report_rows(t: Tables, dates: list[dt.date], cfg: ReportConfig = DEFAULT_CON
     request uuid matches exactly and for each tied newest specimen, panel-code
     and status patch.  Missing lookups give NULL.
     """
+    t.open_all()
     d = detection or Detection(t, dates, cfg)
     refined = d.refined.select("report_date", "id")
     dup_ids = refined.select("id").distinct()
-    req = d.reported
-    rows = refined.join(req, "id")
-
-    info = CL.request_patch_info(d.summary.join(dup_ids.withColumnRenamed("id", "order_request_id"),
-                                                "order_request_id", "left_semi"), d.tests, t.users)
-    current = d.keep(CL.current_fields(d.candidate_patches.join(
-        dup_ids.withColumnRenamed("id", "order_request_id"), "order_request_id", "left_semi")))
-    clinic_ids = req.select("clinic_id").where(F.col("clinic_id").isNotNull()).distinct()
-    crm = EN.clinic_crm_ids(clinic_ids, t.clinics, t.crm_ids, t.content_types, cfg)
-    vendors = EN.clinic_vendors(clinic_ids, t.clinic_emr_settings, t.emr_vendors)
-    volume = EN.daily_barcode_volume(t.requests, dates, cfg, clinics=clinic_ids).select(
-        "report_date", "clinic_id", F.col("barcode_volume").alias("clinic_barcode_volume"))
-    uuids = req.select("uuid")
-    dup_orders = d.keep(t.lab_orders.select("id", "order_request_uuid").join(
-        uuids.withColumnRenamed("uuid", "order_request_uuid"), "order_request_uuid", "left_semi"))
-    chains = EN.order_chains(dup_orders, t.kits, t.samples).select(
-        "uuid", F.col("sample_count").alias("order_sample_count"))
+    patched_ids = dup_ids.withColumnRenamed("id", "order_request_id")
+    # The current fields and the requests with their orders do not need each other, so their jobs run side by side.
+    with ThreadPoolExecutor(1) as pool:
+        current_fields = pool.submit(lambda: d.keep(CL.current_fields(
+            d.candidate_patches.join(patched_ids, "order_request_id", "left_semi"))))
+        req = d.reported
+        dup_orders = d.keep(t.lab_orders.select("id", "order_request_uuid").join(
+            req.select(F.col("uuid").alias("order_request_uuid")), "order_request_uuid", "left_semi"))
+        rows = refined.join(req, "id")
+        info = CL.request_patch_info(d.summary.join(patched_ids, "order_request_id", "left_semi"), d.tests, t.users)
+        clinic_ids = req.select("clinic_id").where(F.col("clinic_id").isNotNull()).distinct()
+        crm = EN.clinic_crm_ids(clinic_ids, t.clinics, t.crm_ids, t.content_types, cfg)
+        vendors = EN.clinic_vendors(clinic_ids, t.clinic_emr_settings, t.emr_vendors)
+        volume = EN.daily_barcode_volume(t.requests, dates, cfg, clinics=clinic_ids).select(
+            "report_date", "clinic_id", F.col("barcode_volume").alias("clinic_barcode_volume"))
+        chains = EN.order_chains(dup_orders, t.kits, t.samples).select(
+            "uuid", F.col("sample_count").alias("order_sample_count"))
+        current = current_fields.result()
     orders = dup_orders.select(F.col("order_request_uuid").alias("uuid"), F.col("id").alias("_order_id"))
     products = t.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     clinics = t.clinics.select(F.col("id").alias("clinic_id"), F.col("external_id").alias("clinic_external_id"),

@@ -8,6 +8,7 @@ Catalyst prunes everything else at the scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,6 +106,11 @@ class Tables:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def open_all(self) -> None:
+        """Check the schemas of all tables at once, for jobs that read most of them."""
+        with ThreadPoolExecutor(len(SCHEMAS)) as pool:
+            list(pool.map(lambda name: getattr(self, name), SCHEMAS))
+
     @cached_property
     def requests(self) -> DataFrame:
         return self.table("requests")
