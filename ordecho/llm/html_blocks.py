@@ -14,9 +14,14 @@ _OPEN_VALUE = re.compile(r"""=\s*[^\s"']+\Z""")
 _NAME = re.compile(r"[a-z]+")
 
 # Their content is no text of the page.
-SILENT = frozenset("head script style template noscript iframe svg math canvas object select textarea button title".split())
+SILENT = frozenset("head script style template noscript iframe svg annotation annotation-xml canvas object select textarea button title".split())
+# Those that also leave the line of text around them whole.
+UNSEEN = frozenset("script style noscript template annotation annotation-xml".split())
+# Formulas are read as text, without their source in other languages (annotations).
+FORMULA = frozenset("math semantics mrow mi mn mo ms mtext mspace msup msub msubsup mfrac msqrt mroot mover munder munderover "
+                    "mstyle mpadded mphantom menclose merror mfenced mmultiscripts mtable mtr mtd".split())
 # They stand inside a line of text.
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
+INLINE = FORMULA | frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An open one ends where the next of the group begins.
@@ -82,12 +87,13 @@ def blocks(page: str) -> list[Block]:
                     close(depth)
                     break
             continue
-        if tag in ("svg", "math") and match[3].endswith("/") and not _OPEN_VALUE.search(match[3]):
-            flush()
+        if (tag == "svg" or tag in FORMULA) and match[3].endswith("/") and not _OPEN_VALUE.search(match[3]):
+            if tag == "svg":
+                flush()
             continue
         if tag in SILENT:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            flush() if tag not in ("script", "style", "noscript", "template") else None
+            flush() if tag not in UNSEEN else None
             at = end.end() if end else (size if tag in ("script", "style") else at)
             continue
         if tag in VOID:

@@ -206,15 +206,24 @@ def drop_near_duplicates(texts: DataFrame, shingle_words: int, max_distance: int
                          text: str = "text") -> DataFrame:
     """One row of every group: the one with the smallest key, all columns kept.
 
-    Of rows that repeat that key, one stays.  Rows without a key stay when no
-    row of their group has one.
+    Rows are told apart by key and text, so a text stays even if its key has
+    another one that goes.  Of rows that repeat both, one stays.  A row without
+    a key stays only if no row of its group has one.
     """
-    groups = near_duplicate_groups(texts, shingle_words, max_distance, key, text)
-    gone = stored(groups.where(f"`{key}` != component_id").select(F.col(key).alias("_gone")).distinct(), "dropped-copies")
-    again = stored(groups.groupBy(key).count().where(f"count > 1 and `{key}` is not null")
-                   .select(F.col(key).alias("_again")), "repeated-keys")
-    kept = texts.join(gone, F.col(key) == F.col("_gone"), "left_anti")
-    if again.isEmpty():
-        return kept
-    repeated = kept.join(again, F.col(key) == F.col("_again"), "left_semi").dropDuplicates([key])
-    return kept.join(again, F.col(key) == F.col("_again"), "left_anti").unionByName(repeated)
+    groups = stored(near_duplicate_groups(texts, shingle_words, max_distance, key, text), "duplicate-groups")
+    gone = groups.where(f"`{key}` != component_id").select(F.col(key).alias("_gone")).distinct()
+    # Keys that say too little about their rows: repeated ones, and none.
+    vague = stored(groups.groupBy(key).count().where(f"count > 1 or `{key}` is null").select(F.col(key).alias("_vague")), "vague-keys")
+    if vague.isEmpty():
+        return texts.join(gone, F.col(key) == F.col("_gone"), "left_anti")
+    known = texts.where(F.col(key).isNotNull())
+    clear = (known.join(vague, F.col(key) == F.col("_vague"), "left_anti")
+             .join(gone, F.col(key) == F.col("_gone"), "left_anti"))
+    unclear = known.join(vague, F.col(key) == F.col("_vague"), "left_semi").unionByName(texts.where(F.col(key).isNull()))
+    first = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint"))).agg(
+        F.min(F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), "fingerprint")).alias("_first")).select("_first")
+    printed = with_fingerprint(unclear.select(F.struct("*").alias("_row"), F.col(key).cast("bigint").alias("_key"), F.col(text).alias("_text")),
+                               shingle_words, "_text", "_print")
+    best = (printed.join(first, (F.col("_print") == F.col("_first.fingerprint")) & F.col("_key").eqNullSafe(F.col("_first.key")), "left_semi")
+            .dropDuplicates(["_key", "_print"]).select("_row.*"))
+    return clear.unionByName(best)

@@ -4,8 +4,8 @@ Archives are text tables of Spark: a record is a row, and the two line breaks
 that end a record are the row separator.  A page whose payload another record
 holds is written as a revisit of that record, without the payload.
 
-Reading cuts the files at the version line that starts a record.  That line
-may also stand inside a payload, so each piece that has a header is only a
+Reading cuts the files where a version line (WARC/1.0 or 1.1) may start.  That may
+also stand inside a payload, so each piece that has a header is only a
 candidate: its length header says where its successor must start.  Records are
 the candidates that the start of the file reaches from successor to successor,
 found by pointer jumping.  Runs of candidates that follow each other are one
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ..session import stored
 
-VERSION = "WARC/1.1\r\n"
+MARK = "WARC/1."
+VERSION = f"{MARK}1\r\n"
 END = "\r\n\r\n"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -43,16 +44,18 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
 
     Of rows with equal payloads of ``least_bytes`` or more, that with the
     largest key holds the payload and the others revisit it.  Keys name
-    records, so they should be unique; rows without one are left out.  A null
-    payload is an empty one.
+    records, so rows that repeat a key hold their payloads themselves and are
+    not revisited; rows without a key are left out.  A null payload is an empty
+    one.
     """
     rows = pages.where(F.col(key).isNotNull()).select(
         F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).cast("binary").alias("payload"))
     thin = stored(rows.where(F.octet_length("payload") >= least_bytes).select("key", F.unhex(F.sha2("payload", 256)).alias("same")),
                   "payload-digests")
+    thin = thin.groupBy("key").agg(F.first("same").alias("same"), F.count("*").alias("n")).where("n = 1").drop("n")
     shared = stored(thin.groupBy("same").agg(F.max("key").alias("first"), F.count("*").alias("n")).where("n > 1")
                     .select("same", "first"), "shared-payloads")
-    revisits = stored(thin.join(shared, "same").where("key != first").select("key", "first").distinct(), "revisits")
+    revisits = stored(thin.join(shared, "same").where("key != first").select("key", "first"), "revisits")
     marked = rows.join(revisits, "key", "left")
     again = F.col("first").isNotNull()
     content = F.when(again, F.lit(b"")).otherwise(F.concat(F.lit(HTTP).cast("binary"), F.col("payload")))
@@ -77,12 +80,12 @@ def _parsed(pieces: DataFrame) -> DataFrame:
     value, head = F.col("value"), F.substring_index("value", END, 1)
     data = value.cast("binary")
     start = F.octet_length(head) + 4
-    size = F.when(F.instr(value, END) > 0, _field(head, "Content-Length").try_cast("bigint"))
+    size = F.when((F.instr(value, END) > 0) & value.rlike(r"\A[01]\r\n"), _field(head, "Content-Length").try_cast("bigint"))
     http = F.when(_field(head, "Content-Type").startswith("application/http") & (size > 0),
                   F.octet_length(F.substring_index(value, END, 2)) + 4).otherwise(start)
     payload = F.substring(data, (http + 1).cast("int"), F.greatest(start + size - http, F.lit(0)).cast("int"))
     return pieces.withColumns({
-        "span": start + size + 4 + len(VERSION), "type": _field(head, "WARC-Type"), "record_id": _field(head, "WARC-Record-ID"),
+        "span": start + size + 4 + len(MARK), "type": _field(head, "WARC-Type"), "record_id": _field(head, "WARC-Record-ID"),
         "refers_to": _field(head, "WARC-Refers-To"), "declared_digest": F.regexp_replace(_field(head, "WARC-Payload-Digest"), "^sha1:", ""),
         "payload": payload, "payload_bytes": F.octet_length(payload).cast("bigint"), "payload_digest": base32_sha1(payload)})
 
@@ -119,17 +122,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     The offset counts uncompressed bytes.  Bytes that no record covers, such
     as a damaged end, give no row.
     """
-    pieces = spark.read.option("lineSep", VERSION).text(path).select(
+    pieces = spark.read.option("lineSep", MARK).text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"))
-    length = F.octet_length("value") + len(VERSION)
+    length = F.octet_length("value") + len(MARK)
     parsed = _parsed(pieces.withColumn("length", length))
     # Only files with a payload cut in pieces need their text once more.
     cut = stored(parsed.where("span is not null and span != length").select(F.col("file").alias("cut_file")).distinct(), "cut-files")
     parsed = (parsed.join(cut, F.col("file") == F.col("cut_file"), "left")
               .withColumn("value", F.when(F.col("cut_file").isNotNull(), F.col("value"))).drop("cut_file"))
     before = F.sum("length").over(Window.partitionBy("file").orderBy("block", "place").rowsBetween(Window.unboundedPreceding, -1))
-    placed = parsed.withColumn("offset", F.coalesce(before, F.lit(0)) - len(VERSION)).withColumn("successor", F.col("offset") + F.col("span"))
+    placed = parsed.withColumn("offset", F.coalesce(before, F.lit(0)) - len(MARK)).withColumn("successor", F.col("offset") + F.col("span"))
     reached = stored(_reached(placed.where("offset >= 0 and span is not null").select("file", "offset", "successor"))
                      .select("file", "offset", "successor"), "records")
     fields = ["file", "offset", "type", "record_id", "refers_to", "declared_digest", "payload", "payload_bytes", "payload_digest"]
@@ -144,5 +147,5 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
              .withColumn("stop", F.max("stop").over(in_file)).where("owner is not null and offset < stop"))
     joined = (owned.groupBy("file", F.col("owner").alias("offset"))
               .agg(F.array_sort(F.collect_list(F.struct("offset", "value"))).alias("parts")).where(F.size("parts") > 1)
-              .select("file", "offset", F.array_join(F.transform("parts", lambda p: p.value), VERSION).alias("value")))
+              .select("file", "offset", F.array_join(F.transform("parts", lambda p: p.value), MARK).alias("value")))
     return whole.unionByName(_parsed(joined).select(fields))

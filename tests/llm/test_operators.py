@@ -83,6 +83,13 @@ def test_near_duplicate_groups(docs, spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_near_duplicates_go_by_row(spark):
+    a, b, c = (" ".join(WORDS[i:i + 30]) for i in (0, 20, 50))
+    rows = [(1, a, "x"), (5, a, "x"), (5, b, "x"), (5, b, "x"), (7, c, "x"), (None, c, "x"), (None, "lone", "x"), (None, "lone", "x")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, fingerprint string"), 4, 4)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a, "x"), (5, b, "x"), (7, c, "x"), (None, "lone", "x")], key=str)
+
+
 def test_benchmark_passages(docs, spark):
     items = [(1, " ".join(TEXTS[3].split()[5:30])), (2, "a"), (3, None), (4, ""), (None, "x"), (5, TEXTS[0].upper() if TEXTS[0].isascii() else TEXTS[0])]
     found = decontamination.find_benchmark(docs, spark.createDataFrame(items, "item_id long, text string"))
@@ -216,10 +223,15 @@ def test_main_text_of_odd_pages(spark):
 
 
 def test_self_closed_drawings_hide_no_text():
-    page = "<p>one</p><svg class='a'/><p>two</p><math/><p>three</p><svg><text>no</text></svg><math><mi>x</mi></math><svg width=1/>no</svg>"
+    page = "<p>one</p><svg class='a'/><p>two</p><math/><p>three</p><svg><text>no</text></svg><svg width=1/>no</svg>"
     assert [block.text for block in blocks(page)] == ["one", "two", "three"]
 
 
+def test_formulas_are_text():
+    page = "<p>Energy is <math><semantics><mrow><mi>E</mi><mo/>=1</mrow><annotation>\\E</annotation></semantics></math> here.</p>"
+    assert [block.text for block in blocks(page)] == ["Energy is E=1 here."]
+
+
 def test_archives_with_record_starts_inside_payloads(spark, scratch):
     # A payload that holds a whole made-up record, and ones that begin or end like records.
     nested = "a WARC/1.1\r\nWARC-Record-ID: <urn:page:7>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\nü"
@@ -237,6 +249,24 @@ def test_archives_with_record_starts_inside_payloads(spark, scratch):
             assert bytes(rows[i]["payload"]) == data
 
 
+def test_pages_that_repeat_an_id_keep_their_payloads(spark, scratch):
+    pages = [(1, "<p>one</p>"), (2, "<p>one</p>"), (2, "<p>two</p>"), (3, "<p>two</p>"), (4, "<p>two</p>")]
+    warc.write_archives(spark.createDataFrame([(i, "u", html) for i, html in pages], "page_id long, url string, html string"), f"{scratch}/warc")
+    rows = warc.read_archives(spark, f"{scratch}/warc").select("record_id", "type", "refers_to", F.decode("payload", "utf-8")).collect()
+    name = "<urn:page:{}>".format
+    assert sorted(map(tuple, rows), key=str) == sorted([
+        (name(1), "response", None, "<p>one</p>"), (name(2), "response", None, "<p>one</p>"), (name(2), "response", None, "<p>two</p>"),
+        (name(3), "revisit", name(4), ""), (name(4), "response", None, "<p>two</p>")], key=str)
+
+
+def test_archives_of_the_older_version(spark, tmp_path):
+    record = "WARC/1.{}\r\nWARC-Type: resource\r\nWARC-Record-ID: <{}>\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    bodies = ["first", "tells of WARC/1.0 and\r\nWARC/1.0\r\nContent-Length: 2\r\n\r\nab\r\n\r\n", ""]
+    (tmp_path / "old.warc").write_bytes("".join(record.format(i % 2, i, len(b), b) for i, b in enumerate(bodies)).encode())
+    rows = warc.read_archives(spark, f"{tmp_path}/old.warc").collect()
+    assert {r["record_id"]: bytes(r["payload"]).decode() for r in rows} == {f"<{i}>": b for i, b in enumerate(bodies)}
+
+
 def test_url_rules(spark):
     urls = {"http://a.Example.NET/en/1?x": ("example.net/en/", "allow"), "https://example.net/de/": ("net/", "block"),
             "http://notexample.com/de/": (None, "allow"), "x://www.example.com/de/a#b": ("example.com/de/", "block"),
