@@ -23,7 +23,7 @@ frequency of a word.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
-from .textbytes import Texts, chunks, mix, slice_hashes, words, words_in_a_row
+from .textbytes import Texts, chunks, mix, release_memory, slice_hashes, words, words_in_a_row
 
 PART_BYTES = 8 << 20
 BATCH_TOKENS = 2_000_000
@@ -117,6 +117,7 @@ def _tally(batches: Iterator[pa.RecordBatch], crowds: Crowds | None) -> Iterator
             names, which = np.unique(word, return_inverse=True)
             yield pa.record_batch({"name": names.view(np.int64), "tokens": np.bincount(which, minlength=len(names)),
                                    "learned": np.bincount(which, own, len(names)).astype(np.int64)})
+        release_memory()
 
 
 def find_crowds(rows: DataFrame, least: int) -> Crowds:
@@ -163,6 +164,7 @@ def _deal(batches: Iterator[pa.RecordBatch], parts: int, crowds: Crowds) -> Iter
                 number += 1
                 yield pa.RecordBatch.from_pylist(_packed(batch.slice(first, last - first), held, number, parts, crowds), BLOCK)
                 first, held = last, []
+                release_memory()
 
 
 def _packed(own: pa.RecordBatch, held: list[tuple[np.ndarray, np.ndarray, np.ndarray]], number: int, parts: int,
@@ -385,6 +387,16 @@ def good_turing(pairs: np.ndarray) -> np.ndarray:
     return np.where((found > 0) & (found < 1), found, r / (r + 1))
 
 
+def _lean(step: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """``step`` for applyInArrow, followed by the release of its memory."""
+    def run(table: pa.Table) -> pa.Table:
+        result = step(table)
+        release_memory()
+        return result
+
+    return run
+
+
 def score_texts(texts: DataFrame, learned: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_tokens, n_known, train_tokens, base_score, score) for every row.
 
@@ -399,7 +411,7 @@ def score_texts(texts: DataFrame, learned: str, key: str = "doc_id", text: str =
     rows = texts.select(F.col(key).cast("long"), F.col(text), F.coalesce(F.col(learned), F.lit(False)))
     crowds = find_crowds(rows, CROWD)
     dealt = rows.mapInArrow(lambda batches: _deal(batches, parts, crowds), BLOCK_SQL)
-    counted = stored(dealt.repartition(parts, "part").groupBy("part").applyInArrow(lambda table: _count(table, parts, crowds), BLOCK_SQL),
+    counted = stored(dealt.repartition(parts, "part").groupBy("part").applyInArrow(_lean(lambda table: _count(table, parts, crowds)), BLOCK_SQL),
                      "word-counts")
     # One row of totals per partition.
     totals = sum((_unpack(row[0], np.int64) for row in counted.where(F.col("kind") == COUNTS).select("a").toLocalIterator()),
@@ -407,8 +419,8 @@ def score_texts(texts: DataFrame, learned: str, key: str = "doc_id", text: str =
     discounts, mass = good_turing(totals[3:]), int(totals[0] + max(totals[2], 1))
     weights = _crowded_weights(counted, crowds, discounts, mass)
     backoffs = (counted.where(F.col("kind").isin(CONTEXTS, BACKOFFS)).groupBy("part")
-                .applyInArrow(lambda table: _backoff(table, discounts, mass, crowds.before, weights), BLOCK_SQL))
+                .applyInArrow(_lean(lambda table: _backoff(table, discounts, mass, crowds.before, weights)), BLOCK_SQL))
     names = [key, "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return (counted.where(F.col("kind").isin(TEXTS, SUMS)).unionByName(backoffs).groupBy("batch")
-            .applyInArrow(lambda table: _finish(table, discounts, totals, names),
+            .applyInArrow(_lean(lambda table: _finish(table, discounts, totals, names)),
                           f"`{key}` long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

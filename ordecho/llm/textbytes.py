@@ -7,6 +7,7 @@ array passes, so operators need no Python step per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -51,6 +52,14 @@ def chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Texts]:
         first = last
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, so that a Python worker holds none between its batches and tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def byte_table(members: bytes) -> np.ndarray:
     """A 256-entry table that is True for the given bytes."""
     table = np.zeros(256, bool)
