@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordecho.functions.names import DOB, FIRST, LAST, is_named
+from ordecho.operators.communities import communities
 from ordecho.operators.segments import best_runs
-from ordecho.operators.sequence import running_total
+from ordecho.operators.sequence import neighbours_in_group, running_total
 from ordecho.operators.similarity import similar_sets
 from ordecho.session import stored
 
@@ -93,3 +94,26 @@ def clinic_overlap(requests: DataFrame, min_percent: int = 1) -> DataFrame:
     return pairs.select(F.col("a").alias("clinic_a"), F.col("b").alias("clinic_b"), F.col("size_a").alias("patients_a"),
                         F.col("size_b").alias("patients_b"), F.col("shared").alias("shared_patients"),
                         (F.col("shared") / union).alias("similarity"))
+
+
+def clinic_communities(requests: DataFrame) -> DataFrame:
+    """Groups of clinics between which patients move, with each clinic's moves and those inside its group.
+
+    Two requests of a patient that follow each other at different clinics are a
+    move between these.  A clinic without moves is a group of its own.
+    """
+    visits = stored(clinic_patients(requests).select(
+        "clinic_id", "patient", "created_at", F.struct("id", "clinic_id").alias("visit")), "visits")
+    before = F.col("prev.id.clinic_id")
+    moves = stored(neighbours_in_group(visits, "patient", "created_at", "visit").where(before != F.col("clinic_id"))
+                   .groupBy(F.least("clinic_id", before).alias("a"), F.greatest("clinic_id", before).alias("b"))
+                   .agg(F.count("*").alias("weight")), "clinic-moves")
+    homes = stored(communities(moves), "clinic-communities")
+    ends = moves.unionByName(moves.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
+    counted = (ends.join(homes.select(F.col("node").alias("a"), "community"), "a")
+               .join(homes.select(F.col("node").alias("b"), F.col("community").alias("other")), "b")
+               .groupBy(F.col("a").alias("clinic_id"), "community").agg(
+                   F.sum("weight").alias("moves"), F.sum(F.when(F.col("community") == F.col("other"), F.col("weight"))).alias("moves_within")))
+    return visits.select("clinic_id").distinct().join(counted, "clinic_id", "left").select(
+        "clinic_id", F.coalesce("community", "clinic_id").alias("community_id"),
+        F.coalesce("moves", F.lit(0)).alias("moves"), F.coalesce("moves_within", F.lit(0)).alias("moves_within"))

@@ -401,6 +401,11 @@ def clinic_overlap(spark: SparkSession, root: str) -> DataFrame:
     return CN.clinic_overlap(_tables(spark, root).requests)
 
 
+def clinic_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of clinics between which patients move."""
+    return CN.clinic_communities(_tables(spark, root).requests)
+
+
 def clinic_directory(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every clinic with its CRM ids and vendor names."""
     t = _tables(spark, root)

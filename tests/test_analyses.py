@@ -189,6 +189,52 @@ def test_clinic_overlap(spark, percent):
     assert sorted(map(tuple, CN.clinic_overlap(frame(spark, "requests", rows), percent).collect())) == expected
 
 
+def modularity(links, home):
+    total = sum(links.values())
+    inside = sum(w for (a, b), w in links.items() if home[a] == home[b])
+    degree = Counter()
+    for (a, b), w in links.items():
+        degree[home[a]] += w
+        degree[home[b]] += w
+    return inside / total - sum((d / (2 * total)) ** 2 for d in degree.values())
+
+
+def test_clinic_communities(spark):
+    # Two circles of clinics whose people seldom leave them, and a clinic without moves.
+    rng = random.Random(8)
+    rows = []
+    for person_id in range(60):
+        circle = range(10, 15) if person_id % 2 else range(20, 26)
+        for visit in range(4):
+            clinic = rng.choice(circle) if rng.random() < 0.9 else rng.randrange(10, 26)
+            rows.append({"id": len(rows), "uuid": "u", "patient_first_name": rng.choice(["Pat", "PAT"]), "patient_last_name": f"n{person_id}",
+                         "patient_dob": dt.date(1990, 1, 1), "product_id": rng.choice([1, 2]), "clinic_id": clinic,
+                         "created_at": START + rng.randrange(50) * DAY})
+    rows.append(rows[0] | {"id": 999, "patient_last_name": "still", "clinic_id": 77})
+    visits = defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r["created_at"], r["id"])):
+        visits[person(r)].append(r["clinic_id"])
+    links = Counter(tuple(sorted(step)) for v in visits.values() for step in zip(v, v[1:]) if step[0] != step[1])
+    found = CN.clinic_communities(frame(spark, "requests", rows)).collect()
+    home = {r["clinic_id"]: r["community_id"] for r in found}
+    assert set(home) == {r["clinic_id"] for r in rows} and home[77] == 77 and len(found) == len(home)
+    for r in found:
+        own = {pair: w for pair, w in links.items() if r["clinic_id"] in pair}
+        assert (r["moves"], r["moves_within"]) == (sum(own.values()), sum(w for (a, b), w in own.items() if home[a] == home[b]))
+        assert r["community_id"] == min(c for c in home if home[c] == home[r["clinic_id"]])
+    best = modularity(links, home) + 1e-9
+    assert best > 0.2
+    for clinic in home:
+        assert all(modularity(links, home | {clinic: to}) <= best for to in {*home.values(), -1})
+    for a, b in itertools.combinations(set(home.values()), 2):
+        assert modularity(links, {c: b if h == a else h for c, h in home.items()}) <= best
+    for name in set(home.values()):
+        reached, group = {name}, {c for c in home if home[c] == name}
+        for _ in group:
+            reached |= {c for pair in links for c in pair if reached & set(pair) and set(pair) <= group}
+        assert reached == group
+
+
 def test_match_weights(spark):
     rows = made_up_requests(random.Random(6))
     folded = {"ann": "ann", "ann ": "ann", "éva": "eva"}
@@ -218,6 +264,6 @@ def test_empty_tables(spark):
     t = tables(spark)
     assert CN.open_order_peaks(t.requests, t.lab_orders, t.kits, t.samples).collect() == []
     assert CN.clinic_overlap(t.requests).collect() == ID.reorder_survival(t.requests).collect() == []
-    assert MA.match_weights(t.requests).collect() == []
+    assert MA.match_weights(t.requests).collect() == CN.clinic_communities(t.requests).collect() == []
     parsed = CL.parsed_patches(t.patches)
     assert CL.status_paths(parsed).collect() == CL.state_at_orders(parsed, t.requests, t.lab_orders).collect() == []
