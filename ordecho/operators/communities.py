@@ -22,9 +22,9 @@ def _moves(state: DataFrame, links: DataFrame, total: float, whole: bool) -> Dat
 
     Units are communities if ``whole``, which then merge, else single nodes.
     """
-    at = stored(links.join(state.select(F.col("node").alias("a"), F.col("community").alias("source"), "degree"), "a")
-                .join(state.select(F.col("node").alias("b"), F.col("community").alias("target")), "b"), "community-links")
-    sizes = stored(state.groupBy("community").agg(F.sum("degree").alias("size"), F.count("*").alias("nodes")), "community-sizes")
+    at = (links.join(state.select(F.col("node").alias("a"), F.col("community").alias("source"), "degree"), "a")
+          .join(state.select(F.col("node").alias("b"), F.col("community").alias("target")), "b"))
+    sizes = state.groupBy("community").agg(F.sum("degree").alias("size"), F.count("*").alias("nodes"))
     source = sizes.select(F.col("community").alias("source"), F.col("size").alias("source_size"), "nodes")
     target = sizes.select(F.col("community").alias("target"), F.col("size").alias("target_size"))
     if whole:
@@ -34,19 +34,20 @@ def _moves(state: DataFrame, links: DataFrame, total: float, whole: bool) -> Dat
                  .withColumns({"unit": F.col("source"), "degree": F.col("source_size"), "own": F.lit(0)}))
     else:
         to = at.groupBy(F.col("a").alias("unit"), "source", "degree", "target").agg(F.sum("weight").alias("pull"))
-        own = to.where("source = target").select("unit", F.col("pull").alias("own"))
         alone = state.select(F.col("node").alias("unit"), F.col("community").alias("source"), "degree",
                              F.lit(None).cast("bigint").alias("target"), F.lit(0).cast("bigint").alias("pull"))
-        pulls = (to.where("source != target").unionByName(alone).join(own, "unit", "left").join(source, "source")
-                 .join(target, "target", "left").where("target is not null or nodes > 1").fillna(0, ["own", "target_size"]))
+        own = F.max(F.when(F.col("source") == F.col("target"), F.col("pull"))).over(Window.partitionBy("unit"))
+        pulls = (to.unionByName(alone).withColumn("own", own).where("target is null or source != target")
+                 .join(source, "source").join(target, "target", "left").where("target is not null or nodes > 1")
+                 .fillna(0, ["own", "target_size"]))
     crowding = F.col("degree") / (2 * total * total)
     gain = (F.col("pull") - F.col("own")) / total - crowding * (F.col("target_size") - F.col("source_size") + F.col("degree"))
     wishes = stored(pulls.withColumn("wish", F.struct(gain.alias("gain"), "unit", "target")).where(F.col("wish.gain") > LEAST_GAIN)
                     .select("source", "target", "degree", "wish"), "community-moves")
     out = wishes.groupBy(F.col("source").alias("community")).agg(F.max("wish").alias("out"))
     into = wishes.where("target is not null").groupBy(F.col("target").alias("community")).agg(F.max("wish").alias("into"))
-    takes = stored(out.join(into, "community", "full").select(
-        "community", "out", F.coalesce(F.col("into") >= F.col("out"), F.col("into").isNotNull()).alias("takes")), "community-roles")
+    takes = out.join(into, "community", "full").select(
+        "community", "out", F.coalesce(F.col("into") >= F.col("out"), F.col("into").isNotNull()).alias("takes"))
     ready = (wishes.join(takes.where("not takes").select(F.col("community").alias("source"), F.col("out").alias("wish")), ["source", "wish"])
              .join(takes.select(F.col("community").alias("target"), "takes"), "target", "left").where("target is null or takes"))
     earlier = Window.partitionBy("target").orderBy(F.desc("wish")).rowsBetween(Window.unboundedPreceding, -1)
@@ -56,6 +57,12 @@ def _moves(state: DataFrame, links: DataFrame, total: float, whole: bool) -> Dat
             .select("wish.unit", "source", "target"))
 
 
+def _named(state: DataFrame) -> DataFrame:
+    """Name every community after its smallest node."""
+    names = state.groupBy("community").agg(F.min("node").alias("name"))
+    return state.join(names, "community").select("node", F.col("name").alias("community"), "degree")
+
+
 def _connected(state: DataFrame, links: DataFrame) -> DataFrame:
     """Split communities into their connected parts, each named after its smallest node."""
     home = state.select(F.col("node").alias("b"), F.col("community").alias("other"))
@@ -77,19 +84,20 @@ def communities(links: DataFrame) -> DataFrame:
     state = stored(both.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
                    .select("node", F.col("node").alias("community"), "degree"), "communities")
     total = (state.agg(F.sum("degree")).first()[0] or 0) / 2
-    settled = total == 0
+    whole, changed, settled = True, False, total == 0
     while not settled:
-        moves = stored(_moves(state, both, total, whole=True), "merges")
+        moves = stored(_moves(state, both, total, whole), "community-changes")
         if not moves.isEmpty():
-            merged = moves.select(F.col("source").alias("community"), "target")
-            state = stored(state.join(merged, "community", "left").select(
-                "node", F.coalesce("target", "community").alias("community"), "degree"), "communities")
-            continue
-        moves = stored(_moves(state, both, total, whole=False), "node-moves")
-        settled = moves.isEmpty()
-        if not settled:
-            moved = moves.select(F.col("unit").alias("node"), F.coalesce("target", -F.col("unit") - 1).alias("moved_to"))
-            state = stored(_connected(stored(state.join(moved, "node", "left").select(
-                "node", F.coalesce("moved_to", "community").alias("community"), "degree"), "communities"), both), "communities")
-    names = state.groupBy("community").agg(F.min("node").alias("name"))
-    return state.join(names, "community").select("node", F.col("name").alias("community"))
+            unit = F.col("community" if whole else "node")
+            moved = moves.select(F.col("unit").alias("moved"), F.coalesce("target", -F.col("unit") - 1).alias("to"))
+            state = stored(_named(state.join(moved, unit == F.col("moved"), "left").select(
+                "node", F.coalesce("to", "community").alias("community"), "degree")), "communities")
+            changed = changed or not whole
+        elif whole:
+            whole = False
+        elif changed:
+            # Nodes that left may have held a community together.
+            state, whole, changed = stored(_connected(state, both), "communities"), True, False
+        else:
+            settled = True
+    return state.select("node", "community")
