@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordecho.session import checkpoint_root
+from ordecho.session import checkpointed
 
 _LOCAL_ROW_MASK = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -27,11 +27,10 @@ def add_position(df: DataFrame, group_cols: list[str], order: list[Column], name
     Rows that tie on every ``order`` expression take adjacent positions in an
     unspecified order.
     """
-    checkpoint_root(df.sparkSession)
     keys = [F.col(c) for c in group_cols] + list(order)
     ranged = (df.repartitionByRange(partitions, *keys) if partitions
               else df.repartitionByRange(*keys)).sortWithinPartitions(*keys)
-    fixed = ranged.checkpoint(eager=True)
+    fixed = checkpointed(ranged)
     tagged = fixed.withColumns({
         "_slice": F.spark_partition_id(),
         "_row": F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_ROW_MASK)),

@@ -133,11 +133,13 @@ def order_chains(lab_orders: DataFrame, kits: DataFrame, samples: DataFrame,
     orders = lab_orders.select("id", F.col("order_request_uuid").alias("uuid"))
     if uuids is not None:
         orders = orders.join(uuids.select("uuid"), "uuid", "left_semi")
-    order_ids = orders.select(F.col("id").alias("order_id"))
-    kit_rows = kits.select(F.col("id").alias("kit_id"), "order_id").join(order_ids, "order_id", "left_semi")
-    per_kit_samples = (samples.select(F.col("orderkit_id").alias("kit_id"))
-                       .join(kit_rows.select("kit_id"), "kit_id", "left_semi")
-                       .groupBy("kit_id").agg(F.count(F.lit(1)).alias("_samples")))
+    kit_rows = kits.select(F.col("id").alias("kit_id"), "order_id").where(F.col("order_id").isNotNull())
+    used = samples.select(F.col("orderkit_id").alias("kit_id")).where(F.col("kit_id").isNotNull())
+    if uuids is not None:
+        # Without a restriction nearly every kit and sample belongs to an order, so these joins would remove nothing.
+        kit_rows = kit_rows.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+        used = used.join(kit_rows.select("kit_id"), "kit_id", "left_semi")
+    per_kit_samples = used.groupBy("kit_id").agg(F.count(F.lit(1)).alias("_samples"))
     per_order = (kit_rows.join(per_kit_samples, "kit_id", "left")
                  .groupBy("order_id").agg(F.sum(F.coalesce("_samples", F.lit(1))).alias("_kit_rows")))
     return (orders.join(per_order, orders["id"] == per_order["order_id"], "left")

@@ -25,7 +25,7 @@ from ordecho.operators.position import add_position
 from ordecho.plans import changelog as CL
 from ordecho.plans import detection as DET
 from ordecho.plans import enrichment as EN
-from ordecho.session import checkpoint_root
+from ordecho.session import checkpointed
 from ordecho.sources import report_store as RS
 from ordecho.sources.tables import SCHEMAS, FrameTables, Tables
 
@@ -72,8 +72,6 @@ class Detection:
 
     def __init__(self, t: Tables, dates: list[dt.date], cfg: ReportConfig = DEFAULT_CONFIG,
                  materialize: bool = True):
-        if materialize:
-            checkpoint_root(t.spark)
         self.materialize = materialize
         self.dates = dates
         keep = self.keep
@@ -83,7 +81,7 @@ class Detection:
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Checkpoint ``df`` when materialising, else return it as it is."""
-        return df.checkpoint(eager=True) if self.materialize else df
+        return checkpointed(df) if self.materialize else df
 
     @cached_property
     def candidate_log(self) -> DataFrame:
@@ -290,24 +288,23 @@ def request_profile(t: Tables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     change log is parsed once; its extracted facts are checkpointed and feed
     both the test lists and the current fields.
     """
-    checkpoint_root(t.spark)
-    facts = CL.patch_facts(CL.parsed_patches(t.patches)).checkpoint(eager=True)
+    facts = checkpointed(CL.patch_facts(CL.parsed_patches(t.patches)))
     current = keep_group_max(CL.mentions_of(facts), ["order_request_id", "field"], "created_at", "patch_id")
     fields = current.groupBy(F.col("order_request_id").alias("id")).agg(
         F.max(F.when(F.col("field") == "status", F.col("value"))).alias("status"),
         F.max(F.when(F.col("field") == "specimen", F.col("value"))).alias("specimen_barcode"),
         F.max(F.when(F.col("field") == "raw_panel_code", F.col("value"))).alias("raw_panel_code"))
     tests = _by_id(CL.tests_of_lines(CL.lines_of(facts, keep_empty=True)))
-    authors = _by_id(CL.first_patch_author(t.patches, t.users)).select(
-        "id", F.col("email").alias("first_author_email"))
-    transfers = CL.kit_transfer_counts(t.requests, t.patches, cfg).select("id", "transfer_patches")
+    emails = t.users.select(F.col("id").alias("first_author_id"), F.col("email").alias("first_author_email"))
+    log = _by_id(CL.patch_summary(t.patches, t.requests, cfg)).join(emails, "first_author_id", "left").select(
+        "id", F.col("tkpc_ct").alias("transfer_patches"), "first_author_email")
     conversion = EN.request_conversion(t.requests, t.lab_orders, t.kits, t.samples).select(
         "id", "converted", "orders")
     products = t.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     clinics = t.clinics.select(F.col("id").alias("clinic_id"), F.col("name").alias("clinic_name"))
     return (t.requests.select("id", "product_id", "clinic_id", "created_at")
             .join(products, "product_id", "left").join(clinics, "clinic_id", "left")
-            .join(transfers, "id", "left").join(authors, "id", "left").join(tests, "id", "left")
+            .join(log, "id", "left").join(tests, "id", "left")
             .join(fields, "id", "left").join(conversion, "id", "left")
             .select("id", "product_id", "product_name", "clinic_id", "clinic_name", "created_at",
                     "transfer_patches", "first_author_email", "test_offering_names", "test_statuses",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,16 +73,34 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def _folder(spark: SparkSession, name: str):
+    """A folder's Hadoop path and the file system that holds it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder, deleted when the application ends."""
     folder = f"{checkpoint_root(spark)}/ordecho-{purpose}-{uuid.uuid4().hex[:12]}"
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, system = _folder(spark, folder)
     system.mkdirs(path)
     system.deleteOnExit(path)
     return folder
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` now; its files are deleted when the application ends.
+
+    Spark itself leaves checkpoint files behind, and these hold patient data.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    kept = df.checkpoint(eager=True)
+    path, system = _folder(spark, kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    system.deleteOnExit(path)
+    return kept
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a scratch table and read it back.
 
@@ -90,3 +110,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     folder = f"{scratch_dir(df.sparkSession, purpose)}/table"
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def stored_briefly(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for jobs that never end: the table is deleted when the block is left."""
+    spark = df.sparkSession
+    folder = scratch_dir(spark, purpose)
+    df.write.parquet(f"{folder}/table")
+    try:
+        yield spark.read.schema(df.schema).parquet(f"{folder}/table")
+    finally:
+        path, system = _folder(spark, folder)
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)

@@ -33,6 +33,7 @@ from ordecho.functions.timefn import covered_report_dates
 from ordecho.operators.latest import keep_group_max
 from ordecho.plans import changelog as CL
 from ordecho.plans import report as RP
+from ordecho.session import stored_briefly
 from ordecho.sources import report_store as RS
 from ordecho.sources.tables import SCHEMAS, FrameTables, Tables
 from ordecho.streaming import keyed_store as KS
@@ -199,7 +200,10 @@ def run_daily_reports(request_stream: DataFrame, patch_stream: DataFrame, tables
         allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fixed = batch.checkpoint(eager=True)
+        with stored_briefly(batch, "stream-batch") as fixed:
+            rerun(fixed, batch_id)
+
+    def rerun(fixed: DataFrame, batch_id: int) -> None:
         new_requests = fixed.where(F.col("kind") == "request").select("request.*")
         new_patches = fixed.where(F.col("kind") == "patch").select("patch.*")
         land(new_requests, f"{landing}/requests", batch_id)

@@ -1,35 +1,65 @@
-"""A Parquet table kept current by key, one hash bucket per partition.
-
-Each micro-batch rewrites only the buckets its keys hash to (dynamic
-partition overwrite), so the cost of a merge grows with the batch, not with
-the table.  The merged rows are checkpointed before they are written, which
-cuts their lineage from the files being replaced.  Merges given to
-:func:`upsert` must be idempotent (merging a batch twice gives the same
-rows), so a micro-batch replayed after a restart leaves the table unchanged.
+"""A Parquet table kept current by key, in hash buckets, that a crash cannot damage.
+
+Each bucket has two slots.  A merge reads a bucket from its current slot and
+writes the new rows to the other one, so the rows in use are never touched.
+Then the table switches to the new slots in one step.  A stop before that
+leaves the table as it was, and the replayed micro-batch merges again.
+
+Merges given to :func:`upsert` must be idempotent (merging a batch twice gives
+the same rows) and keep every key.  A reader may go on while one merge is
+committed; a second one can replace the files that it reads.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordecho.session import stored_briefly
 from ordecho.sources.report_store import path_exists
 
-BUCKET = "_bucket"
+BUCKET, SLOT = "_bucket", "_slot"
+SWITCH_SCHEMA = "version bigint, bucket int, slot int, turn int"
 
 
-def bucket_of(keys: list[str], buckets: int):
+def bucket_of(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _current(spark: SparkSession, store: str) -> tuple[int, dict[int, int]]:
+    """The table's version and the slot in use of every bucket that has rows."""
+    if not path_exists(spark, f"{store}/switch"):
+        return 0, {}
+    # Two versions at most, with one row per bucket.
+    rows = spark.read.schema(SWITCH_SCHEMA).parquet(f"{store}/switch").collect()
+    version = max((row.version for row in rows), default=0)
+    return version, {row.bucket: row.slot for row in rows if row.version == version}
+
+
+def _switch(spark: SparkSession, store: str, version: int, slots: dict[int, int]) -> None:
+    """Make ``slots`` current; the version before stays readable until this one is complete."""
+    rows = [(version, bucket, slot, version % 2) for bucket, slot in slots.items()]
+    _replace(spark.createDataFrame(rows, SWITCH_SCHEMA).coalesce(1), f"{store}/switch", "turn")
+
+
+def _replace(rows: DataFrame, folder: str, *parts: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(folder)
+
+
+def _rows(spark: SparkSession, store: str, slots: dict[int, int]) -> DataFrame:
+    """The rows of the given buckets, each read from its slot only."""
+    wanted = F.lit(False)
+    for slot in sorted(set(slots.values())):
+        wanted |= (F.col(SLOT) == slot) & F.col(BUCKET).isin([b for b, s in slots.items() if s == slot])
+    return spark.read.parquet(f"{store}/rows").where(wanted).drop(SLOT, BUCKET)
+
+
 def read(spark: SparkSession, store: str) -> DataFrame | None:
-    """All rows of the store (without the bucket column), or None before the first write."""
-    if not path_exists(spark, store):
-        return None
-    df = spark.read.parquet(store)
-    return df.drop(BUCKET)
+    """All rows of the store, or None before the first write."""
+    _, slots = _current(spark, store)
+    return _rows(spark, store, slots) if slots else None
 
 
 def upsert(updates: DataFrame, store: str, keys: list[str], buckets: int,
@@ -39,13 +69,14 @@ def upsert(updates: DataFrame, store: str, keys: list[str], buckets: int,
     ``merge`` returns the complete new content of the touched buckets.
     """
     spark = updates.sparkSession
-    fixed = updates.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
-    touched = [r[0] for r in fixed.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    old = None
-    if path_exists(spark, store):
-        old = spark.read.parquet(store).where(F.col(BUCKET).isin(touched))
-    merged = merge(old, fixed).withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(store))
+    with stored_briefly(updates, "updates") as fixed:
+        touched = [row[0] for row in fixed.select(bucket_of(keys, buckets)).distinct().collect()]
+        if not touched:
+            return
+        version, slots = _current(spark, store)
+        old = {bucket: slots[bucket] for bucket in touched if bucket in slots}
+        new = {bucket: 1 - slots.get(bucket, 1) for bucket in touched}
+        merged = merge(_rows(spark, store, old) if old else None, fixed).withColumn(BUCKET, bucket_of(keys, buckets))
+        second = F.col(BUCKET).isin([bucket for bucket, slot in new.items() if slot])
+        _replace(merged.withColumn(SLOT, second.cast("int")), f"{store}/rows", SLOT, BUCKET)
+        _switch(spark, store, version + 1, slots | new)
