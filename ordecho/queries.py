@@ -23,6 +23,7 @@ from ordecho.functions.timefn import date_range, day_bounds
 from ordecho.plans import changelog as CL
 from ordecho.plans import clinics as CN
 from ordecho.plans import detection as DET
+from ordecho.plans import drivers as DR
 from ordecho.plans import enrichment as EN
 from ordecho.plans import identity as ID
 from ordecho.plans import matching as MA
@@ -108,20 +109,19 @@ def daily_duplicate_counts(spark: SparkSession, root: str, first: dt.date = MONT
 
 def _reported_named(spark: SparkSession, root: str, first: dt.date, last: dt.date,
                     cfg: ReportConfig) -> DataFrame:
-    """Named requests with a clinic created in [first, last], flagged when reported in that range."""
+    """Named requests created in [first, last], with ``_rep`` set when reported in that range."""
     t = _tables(spark, root)
     reported = RP.Detection(t, _dates(first, last), cfg).refined.select("id").distinct()
     lo, hi = day_bounds(first, last)
-    named = (t.requests.where((F.col("created_at") >= lo) & (F.col("created_at") < hi) & is_named()
-                              & F.col("clinic_id").isNotNull())
-             .select("id", "clinic_id", "created_at"))
+    named = (t.requests.where((F.col("created_at") >= lo) & (F.col("created_at") < hi) & is_named())
+             .select("id", "clinic_id", "created_at", "product_id", "order_flow"))
     return named.join(reported.withColumn("_rep", F.lit(1)), "id", "left")
 
 
 def clinic_duplicate_rates(spark: SparkSession, root: str, first: dt.date = MONTH_FIRST,
                            last: dt.date = MONTH_LAST, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per clinic: named requests created in the period and the share reported in it."""
-    flagged = _reported_named(spark, root, first, last, cfg)
+    flagged = _reported_named(spark, root, first, last, cfg).where(F.col("clinic_id").isNotNull())
     return flagged.groupBy("clinic_id").agg(
         F.count(F.lit(1)).alias("named_requests"), F.count("_rep").alias("reported_requests")).withColumn(
         "duplicate_rate", F.col("reported_requests").cast("double") / F.col("named_requests"))
@@ -135,7 +135,7 @@ def clinic_duplicate_trend(spark: SparkSession, root: str, first: dt.date = MONT
     date of [first, last], as in clinic_duplicate_rates; weeks are clipped to
     the range.
     """
-    flagged = _reported_named(spark, root, first, last, cfg).withColumn(
+    flagged = _reported_named(spark, root, first, last, cfg).where(F.col("clinic_id").isNotNull()).withColumn(
         "week_start", F.to_date(F.date_trunc("week", "created_at")))
     return flagged.groupBy("clinic_id", "week_start").agg(
         F.count(F.lit(1)).alias("named_requests"), F.count("_rep").alias("reported_requests")).withColumn(
@@ -148,6 +148,13 @@ def clinic_rate_changes(spark: SparkSession, root: str, first: dt.date = HISTORY
     return CN.rate_changes(clinic_duplicate_trend(spark, root, first, last, cfg))
 
 
+def duplicate_drivers(spark: SparkSession, root: str, first: dt.date = MONTH_FIRST,
+                      last: dt.date = MONTH_LAST, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Which products, order flows, record vendors and authors, alone or combined, go with many duplicates."""
+    flagged = DR.with_attributes(_reported_named(spark, root, first, last, cfg), _tables(spark, root))
+    return DR.rates_by_attributes(flagged, DR.ATTRIBUTES, "_rep")
+
+
 def rerun_dates(spark: SparkSession, root: str, watermark: int | None = None,
                 cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Report dates whose lookback holds a named request with id above the watermark."""
