@@ -10,6 +10,8 @@ Since every key of the corpus took part, the answer for each of them is exact.
 
 from __future__ import annotations
 
+import json
+import struct
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +21,9 @@ from ..session import stored
 
 BITS_PER_KEY = 16
 HASHES = 4
-LEAST_WORDS = 64
-# A filter is part of the plan, so its size is bounded: this many 64-bit words.
-MOST_WORDS = 1 << 18
+# 64-bit words of the smallest filter.  A short list gets many bits per key, so
+# that few of even ten billion corpus keys pass and need the next level.
+LEAST_WORDS = 1 << 12
 
 
 def host_and_path(url: str = "url") -> tuple[Column, Column]:
@@ -48,43 +50,45 @@ def rule_keys(host: Column, path: Column, lengths: Sequence[int]) -> Column:
 
 
 class Cascade:
-    """Exact membership of corpus keys in a list, as bit arrays for alternate levels."""
+    """Exact membership of corpus keys in a list, as bit arrays for alternate levels.
+
+    A level takes two bytes per key and is part of the plan that asks it.
+    """
 
     def __init__(self) -> None:
-        self.levels: list[tuple[Column, int]] = []
+        self.levels: list[Column] = []
 
     def contains(self, key: Column) -> Column:
         """The first level that does not know the key decides: an odd level says no, an even one yes."""
         answer = F.lit(len(self.levels) % 2 == 1)
         for depth in range(len(self.levels) - 1, -1, -1):
-            answer = F.when(_known(key, depth, *self.levels[depth]), answer).otherwise(F.lit(depth % 2 == 1))
+            answer = F.when(_known(key, depth, self.levels[depth]), answer).otherwise(F.lit(depth % 2 == 1))
         return answer
 
 
-def _bits(key: Column, depth: int, words: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(depth * HASHES + i)), F.lit(words * 64)) for i in range(HASHES)]
+def _bits(key: Column, depth: int, size: Column) -> Column:
+    """The places of a key's bits in a filter of ``size`` bytes."""
+    return F.array(*(F.pmod(F.xxhash64(key, F.lit(depth * HASHES + i)), size * 8) for i in range(HASHES)))
+
 
+def _known(key: Column, depth: int, filled: Column) -> Column:
+    def is_set(bit: Column) -> Column:
+        byte = F.substring(filled, F.shiftright(bit, 3).cast("int") + 1, F.lit(1))
+        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit.bitwiseAND(F.lit(7)).cast("int")) == 1
 
-def _known(key: Column, depth: int, filled: Column, words: int) -> Column:
-    found = F.lit(True)
-    for bit in _bits(key, depth, words):
-        word = F.element_at(filled, (F.floor(bit / 64) + 1).cast("int"))
-        found = found & (F.getbit(word, F.pmod(bit, F.lit(64)).cast("int")) == 1)
-    return found
+    return F.forall(_bits(key, depth, F.octet_length(filled).cast("bigint")), is_set)
 
 
-def _level(keys: DataFrame, count: int, depth: int) -> tuple[Column, int]:
+def _level(keys: DataFrame, count: int, depth: int) -> Column:
     """A filter over ``keys``; its bits are set by the tasks, and only its words come to the driver."""
-    words = max(LEAST_WORDS, -(-count * BITS_PER_KEY // 64))
-    if words > MOST_WORDS:
-        raise ValueError(f"{count} keys need a filter beyond {MOST_WORDS} words; split the list by host")
-    bits = keys.select(F.explode(F.array(*_bits(F.col("key"), depth, words))).alias("bit"))
-    rows = (bits.groupBy(F.floor(F.col("bit") / 64).cast("int").alias("word"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).collect())
-    filled = [0] * words
+    size = 8 * max(LEAST_WORDS, -(-count * BITS_PER_KEY // 64))
+    bits = keys.select(F.explode(_bits(F.col("key"), depth, F.lit(size).cast("bigint"))).alias("bit"))
+    rows = (bits.groupBy(F.shiftright("bit", 6).alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toLocalIterator())
+    filled = bytearray(size)
     for word, value in rows:
-        filled[word] = value
-    return F.expr("array(" + ",".join(f"{v}L" if v > -(1 << 63) else "shiftleft(1L, 63)" for v in filled) + ")"), words
+        struct.pack_into("<q", filled, 8 * word, value)
+    return F.lit(bytes(filled))
 
 
 def build_cascade(listed: DataFrame, corpus: DataFrame) -> Cascade:
@@ -100,7 +104,7 @@ def build_cascade(listed: DataFrame, corpus: DataFrame) -> Cascade:
     while count:
         depth = len(cascade.levels)
         cascade.levels.append(_level(wrong, count, depth))
-        passed = _known(F.col("key"), depth, *cascade.levels[depth])
+        passed = _known(F.col("key"), depth, cascade.levels[depth])
         if outside is None:
             outside = stored(corpus.where(passed).select("key").distinct().join(inside, "key", "left_anti"), "filter-keys")
             wrong, other = outside, inside
@@ -123,9 +127,8 @@ def judge_urls(pages: DataFrame, blocked: Sequence[str], allowed: Sequence[str],
     keyed = pages.withColumns({"host": host, "path": path})
     corpus = keyed.select(F.explode(rule_keys(F.col("host"), F.col("path"), lengths)).alias("key"))
     spark = pages.sparkSession
-    lists = [build_cascade(spark.range(1).select(F.explode(F.array(*map(F.lit, names)).cast("array<string>")).alias("key")), corpus)
-             for names in (blocked, allowed)]
-    block, allow = lists
+    block, allow = (build_cascade(spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps(list(names))), "array<string>"))
+                                                        .alias("key")), corpus) for names in (blocked, allowed))
     fits = F.filter(rule_keys(F.col("host"), F.col("path"), lengths), lambda k: block.contains(k) | allow.contains(k))
     judged = keyed.withColumn("rule", F.get(fits, F.lit(0)))
     return judged.withColumn("verdict", F.when(block.contains(F.col("rule")) & F.col("rule").isNotNull(), "block")
