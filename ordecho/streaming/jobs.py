@@ -10,6 +10,8 @@ micro-batch that is replayed after a crash rewrites the same rows.
   request id.
 - :func:`run_patch_state`: current specimen, panel code and status per
   request and field, merged newest-wins (ties kept).
+- :func:`run_order_alerts`: each new request that repeats an earlier arrival
+  raises one alert, stored with the batch it came in.
 - :func:`run_duplicate_history`: requests land batch by batch; the report
   dates whose lookback a batch touches are recomputed from everything landed
   and their history partitions replaced.
@@ -28,9 +30,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ordecho.config import DEFAULT_CONFIG, ReportConfig
-from ordecho.functions.names import is_named
+from ordecho.functions.names import identity_key, is_named
 from ordecho.functions.timefn import covered_report_dates
 from ordecho.operators.latest import keep_group_max
+from ordecho.plans import alerts as AL
 from ordecho.plans import changelog as CL
 from ordecho.plans import report as RP
 from ordecho.session import stored_briefly
@@ -152,6 +155,41 @@ def affected_dates(requests: DataFrame, first: dt.date, last: dt.date,
     return sorted(r[0] for r in dates.collect())
 
 
+# --- alerts at entry ---------------------------------------------------------------
+
+ALERTS = "id bigint, product_id bigint, clinic_id bigint, created_at timestamp, earlier_requests bigint, repeats_id bigint"
+ARRIVALS = ("id bigint, created_at timestamp, ikey struct<first: string, last: string, dob: date, part: bigint>, "
+            "batch_id bigint")
+
+
+def run_order_alerts(request_stream: DataFrame, store: str, landing: str, checkpoint: str,
+                     cfg: ReportConfig = DEFAULT_CONFIG, available_now: bool = True) -> StreamingQuery:
+    """Raise an alert for each named request that repeats an earlier arrival of the same patient and product.
+
+    Requests must arrive by ascending id.  What a later request brings never
+    changes an alert, so each batch only adds its own; a replayed batch
+    replaces what it had written.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        named = batch.where(is_named()).select("id", "product_id", "clinic_id", "created_at", identity_key().alias("ikey"))
+        with stored_briefly(named, "arrivals") as new:
+            spark = new.sparkSession
+            earlier = (spark.read.schema(ARRIVALS).parquet(landing).where(F.col("batch_id") < batch_id).drop("batch_id")
+                       if RS.path_exists(spark, landing) else spark.createDataFrame([], ARRIVALS).drop("batch_id"))
+            repeated = AL.repeated_orders(new.select("id", "created_at", "ikey"), earlier, cfg.max_gap_days)
+            land(new.drop("ikey").join(repeated, "id"), store, batch_id)
+            land(new.select("id", "created_at", "ikey"), landing, batch_id)
+
+    return _start(request_stream, handle, checkpoint, available_now, "order_alerts")
+
+
+def order_alerts(spark: SparkSession, store: str) -> DataFrame:
+    """All alerts raised so far."""
+    if not RS.path_exists(spark, store):
+        return spark.createDataFrame([], ALERTS)
+    return spark.read.schema(f"{ALERTS}, batch_id bigint").parquet(store).drop("batch_id")
+
+
 # --- duplicate history ------------------------------------------------------------
 
 def run_duplicate_history(request_stream: DataFrame, tables: Tables, store: str, landing: str, checkpoint: str,
