@@ -176,8 +176,8 @@ def run_order_alerts(request_stream: DataFrame, store: str, landing: str, checkp
             spark = new.sparkSession
             earlier = (spark.read.schema(ARRIVALS).parquet(landing).where(F.col("batch_id") < batch_id).drop("batch_id")
                        if RS.path_exists(spark, landing) else spark.createDataFrame([], ARRIVALS).drop("batch_id"))
-            repeated = AL.repeated_orders(new.select("id", "created_at", "ikey"), earlier, cfg.max_gap_days)
-            land(new.drop("ikey").join(repeated, "id"), store, batch_id)
+            with stored_briefly(AL.compared_orders(new, earlier, cfg.max_gap_days), "compared-arrivals") as rows:
+                land(new.drop("ikey").join(AL.repeated_orders(rows, cfg.max_gap_days), "id"), store, batch_id)
             land(new.select("id", "created_at", "ikey"), landing, batch_id)
 
     return _start(request_stream, handle, checkpoint, available_now, "order_alerts")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from ordecho.plans.alerts import compared_orders, repeated_orders
 from ordecho.sources.tables import SCHEMAS
 from ordecho.streaming import jobs as SJ
 from tests.build import UTC, frame
@@ -51,3 +52,12 @@ def test_alerts_of_a_stream_with_a_restart(spark, scratch):
         assert alerts() == plain_alerts(rows[:last])
     arrive([r | {"id": 9000 + r["id"], "patient_first_name": None} for r in rows[:3]])
     assert alerts() == plain_alerts(rows)
+
+
+def test_requests_are_compared_only_within_their_patient(spark):
+    start = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    schema = "id bigint, created_at timestamp, ikey struct<first: string, last: string, dob: date, part: bigint>"
+    new = spark.createDataFrame([(1000 * k + i, start + k * DAY, (f"p{i}", "made up", None, 1)) for i in range(60) for k in range(1 + i % 2)], schema)
+    rows = compared_orders(new, spark.createDataFrame([], schema), 30)
+    assert rows.count() == 60
+    assert {tuple(row) for row in repeated_orders(rows, 30).collect()} == {(1000 + i, 1, i) for i in range(1, 60, 2)}
