@@ -47,7 +47,7 @@ def _field_entries(doc):
                  J.text_at(doc, J.STATUS_NAME).alias("value"), F.lit(None).cast("string").alias("value2")))
 
 
-def patch_facts(parsed: DataFrame) -> DataFrame:
+def patch_facts(parsed: DataFrame, *carry: str) -> DataFrame:
     """Everything the reports read from a patch document, extracted in one pass.
 
     Columns: patch_id, order_request_id, created_at, ``tests`` (the
@@ -56,7 +56,7 @@ def patch_facts(parsed: DataFrame) -> DataFrame:
     fields the patch mentions, as structs of field, value and value2; NULL
     when the document did not parse).  Jobs that need both test lines and
     field mentions of many patches checkpoint this narrow projection instead
-    of parsing the JSON text twice.
+    of parsing the JSON text twice.  ``carry`` names further columns to keep.
     """
     doc = F.col("doc")
     items = F.transform(J.array_at(doc, J.SUB_PRODUCTS), lambda item: F.struct(
@@ -65,7 +65,7 @@ def patch_facts(parsed: DataFrame) -> DataFrame:
     present = F.transform(F.filter(_field_entries(doc), lambda e: e["present"]), lambda e: F.struct(
         e["field"].alias("field"), e["value"].alias("value"), e["value2"].alias("value2")))
     return parsed.select(F.col("id").alias("patch_id"), "order_request_id", "created_at",
-                         items.alias("tests"), F.when(doc.isNotNull(), present).alias("mentions"))
+                         *carry, items.alias("tests"), F.when(doc.isNotNull(), present).alias("mentions"))
 
 
 def lines_of(facts: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -167,7 +167,12 @@ def field_mentions(parsed: DataFrame) -> DataFrame:
 
 def current_fields(parsed: DataFrame) -> DataFrame:
     """Per request and field, the mentions with the newest created_at (ties kept)."""
-    return keep_group_max(field_mentions(parsed), ["order_request_id", "field"], "created_at")
+    return newest_mentions(field_mentions(parsed))
+
+
+def newest_mentions(mentions: DataFrame) -> DataFrame:
+    """:func:`current_fields` from field mentions."""
+    return keep_group_max(mentions, ["order_request_id", "field"], "created_at")
 
 
 def field_history(parsed: DataFrame) -> DataFrame:

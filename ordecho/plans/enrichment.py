@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordecho.config import DEFAULT_CONFIG, ReportConfig
@@ -81,12 +81,12 @@ def daily_barcode_volume(requests: DataFrame, dates: list[dt.date], cfg: ReportC
     """Distinct barcodes (NULL counted as one) and named requests per (date, clinic).
 
     Counts cover the named requests in each report date's lookback window.
-    Requests are first reduced to one row per (clinic, barcode, day, at
-    midnight) -- or, with ``approximate``, to one HLL sketch per (clinic,
-    day, at midnight) -- and only those rows are expanded to the dates whose
-    window covers them, so the expansion is bounded by clinics x barcodes x
-    days, or by clinics x days for sketches.  ``clinics`` (column clinic_id)
-    restricts the clinics, after that reduction.
+    Requests are first reduced to the number of barcodes per (clinic, day, at
+    midnight, day on which the barcodes come again) -- or, with
+    ``approximate``, to one HLL sketch per (clinic, day, at midnight) -- and
+    only those rows are expanded to the dates whose window covers them, so no
+    barcode is repeated per date.  ``clinics`` (column clinic_id) restricts
+    the clinics, after that reduction.
     """
     first, last, explicit = _span(dates)
     days = cfg.lookback_days
@@ -110,16 +110,22 @@ def daily_barcode_volume(requests: DataFrame, dates: list[dt.date], cfg: ReportC
             .alias("approx_barcode_volume"),
             F.sum("_rows").cast("bigint").alias("named_requests"))
     pre = base.groupBy("clinic_id", "barcode", "_day", "_midnight").agg(F.count(F.lit(1)).alias("_rows"))
+    # A barcode counts for the dates from one of its days until the next one takes over.
+    later = Window.partitionBy("clinic_id", "barcode").orderBy("_day", F.col("_midnight").desc())
+    next_day = F.lead("_day").over(later)
+    spans = (pre.withColumn("_next", next_day).withColumn("_next", F.when(F.col("_next") <= F.date_add("_day", days), F.col("_next")))
+             .groupBy("clinic_id", "_day", "_midnight", "_next")
+             .agg(F.count(F.lit(1)).alias("_barcodes"), F.sum("_rows").alias("_rows"))
+             .repartition("clinic_id"))  # so that the rows per date are added up where they are made
     if clinics is not None:
-        pre = pre.join(clinics.select("clinic_id"), "clinic_id", "left_semi")
-    spread = pre.withColumn("report_date", F.explode(covered))
+        spans = spans.join(clinics.select("clinic_id"), "clinic_id", "left_semi")
+    spread = spans.withColumn("report_date", F.explode(covered))
     if explicit is not None:
         spread = spread.where(F.col("report_date").isin(explicit))
-    # Dealt out anew by barcode: left where the clinics' join put them, a busy clinic's rows would share a task.
-    per_barcode = (spread.repartition("report_date", "clinic_id", "barcode")
-                   .groupBy("report_date", "clinic_id", "barcode").agg(F.sum("_rows").alias("_rows")))
-    return per_barcode.groupBy("report_date", "clinic_id").agg(
-        F.count(F.lit(1)).alias("barcode_volume"), F.sum("_rows").cast("bigint").alias("named_requests"))
+    counted = F.col("_next").isNull() | (F.col("report_date") < F.col("_next"))
+    return spread.groupBy("report_date", "clinic_id").agg(
+        F.sum(F.when(counted, F.col("_barcodes")).otherwise(0)).cast("bigint").alias("barcode_volume"),
+        F.sum("_rows").cast("bigint").alias("named_requests"))
 
 
 def order_chains(lab_orders: DataFrame, kits: DataFrame, samples: DataFrame,

@@ -63,7 +63,7 @@ class Detection:
 
     Stages after the first pass run when they are first asked for.
 
-    With ``materialize`` the first-pass rows, the change log of their
+    With ``materialize`` the first-pass rows, what the change log says of their
     requests, the test lists and the refined duplicates are checkpointed to
     the shared checkpoint folder: every later branch of the report starts
     from those stored rows instead of re-planning and re-running detection,
@@ -84,22 +84,18 @@ class Detection:
         return checkpointed(df) if self.materialize else df
 
     @cached_property
-    def candidate_log(self) -> DataFrame:
-        """Patches of the first-pass duplicates."""
-        ids = self.first_ids.select(F.col("id").alias("order_request_id"))
-        return self.keep(self._tables.patches.join(ids, "order_request_id", "left_semi"))
-
-    @cached_property
-    def candidate_patches(self) -> DataFrame:
-        return CL.parsed_patches(self.candidate_log)
+    def candidate_facts(self) -> DataFrame:
+        """What the patches of the first-pass duplicates say, with their authors and endpoints."""
+        return self.keep(CL.patch_facts(CL.parsed_patches(self._tables.patches, self.first_ids),
+                                        "created_by_id", "created_by_endpoint"))
 
     @cached_property
     def tests(self) -> DataFrame:
-        return self.keep(CL.latest_tests(self.candidate_patches))
+        return self.keep(CL.tests_of_lines(CL.lines_of(self.candidate_facts, keep_empty=True)))
 
     @cached_property
     def summary(self) -> DataFrame:
-        return CL.patch_summary(self.candidate_log, self.first_ids, self._cfg)
+        return CL.patch_summary(self.candidate_facts.withColumnRenamed("patch_id", "id"), self.first_ids, self._cfg)
 
     @cached_property
     def refined(self) -> DataFrame:
@@ -131,18 +127,18 @@ def report_rows(t: Tables, dates: list[dt.date], cfg: ReportConfig = DEFAULT_CON
     patched_ids = dup_ids.withColumnRenamed("id", "order_request_id")
     # The current fields and the requests with their orders do not need each other, so their jobs run side by side.
     with ThreadPoolExecutor(1) as pool:
-        current_fields = pool.submit(lambda: d.keep(CL.current_fields(
-            d.candidate_patches.join(patched_ids, "order_request_id", "left_semi"))))
+        current_fields = pool.submit(lambda: d.keep(CL.newest_mentions(
+            CL.mentions_of(d.candidate_facts.join(patched_ids, "order_request_id", "left_semi")))))
         req = d.reported
         dup_orders = d.keep(t.lab_orders.select("id", "order_request_uuid").join(
             req.select(F.col("uuid").alias("order_request_uuid")), "order_request_uuid", "left_semi"))
-        rows = refined.join(req, "id")
+        reports = refined.groupBy("id").agg(F.collect_list("report_date").alias("_dates"))
         info = CL.request_patch_info(d.summary.join(patched_ids, "order_request_id", "left_semi"), d.tests, t.users)
         clinic_ids = req.select("clinic_id").where(F.col("clinic_id").isNotNull()).distinct()
         crm = EN.clinic_crm_ids(clinic_ids, t.clinics, t.crm_ids, t.content_types, cfg)
         vendors = EN.clinic_vendors(clinic_ids, t.clinic_emr_settings, t.emr_vendors)
-        volume = EN.daily_barcode_volume(t.requests, dates, cfg, clinics=clinic_ids).select(
-            "report_date", "clinic_id", F.col("barcode_volume").alias("clinic_barcode_volume"))
+        volumes = EN.daily_barcode_volume(t.requests, dates, cfg, clinics=clinic_ids).groupBy("clinic_id").agg(
+            F.map_from_entries(F.collect_list(F.struct("report_date", "barcode_volume"))).alias("_volumes"))
         chains = EN.order_chains(dup_orders, t.kits, t.samples).select(
             "uuid", F.col("sample_count").alias("order_sample_count"))
         current = current_fields.result()
@@ -152,22 +148,26 @@ def report_rows(t: Tables, dates: list[dt.date], cfg: ReportConfig = DEFAULT_CON
                                F.col("name").alias("clinic_name"), F.col("emr_enabled_on").alias("clinic_emr_enabled_on"))
 
     # One row per clinic, so that the rows of a busy clinic are joined once,
-    # in a join that can be split.  Settings may name clinics that are missing.
-    clinics = clinics.join(vendors, "clinic_id", "full").join(crm, "clinic_id", "left")
-
-    # Joins by request id and by request uuid are grouped, so that consecutive
-    # sort-merge joins share one partitioning; the joins that multiply rows
-    # (tied patches, several orders) come last in their group.
-    out = (rows
-           .join(products, "product_id", "left")
+    # in a join that can be split.  Settings and requests may name clinics that are missing.
+    clinics = (clinics.join(vendors, "clinic_id", "full").join(crm, "clinic_id", "left")
+               .join(volumes, "clinic_id", "full"))
+
+    # A request is joined once, however many dates report it, and repeated for
+    # them at the end.  Joins by request id and by request uuid are grouped, so
+    # that consecutive sort-merge joins share one partitioning; the joins that
+    # multiply rows (tied patches, several orders) come last in their group.
+    out = (req
+           .join(reports, "id")
            .join(_by_id(info), "id", "left")
            .join(_by_id(CL.latest_field(current, "specimen")).drop("patch_id"), "id", "left")
            .join(_by_id(CL.latest_field(current, "raw_panel_code")).drop("patch_id"), "id", "left")
            .join(_by_id(CL.latest_field(current, "status")).drop("patch_id"), "id", "left")
-           .join(clinics, "clinic_id", "left")
-           .join(volume, ["report_date", "clinic_id"], "left")
+           .join(products, "product_id", "left")
            .join(chains, "uuid", "left")
            .join(orders, "uuid", "left")
+           .join(clinics, "clinic_id", "left")
+           .withColumn("report_date", F.explode("_dates"))
+           .withColumn("clinic_barcode_volume", F.try_element_at("_volumes", F.col("report_date")))
            .withColumn("tkpc", F.coalesce("tkpc_ct", F.lit(0)).cast("bigint"))
            .withColumn("converted", F.col("_order_id").isNotNull()))
     return out.select("report_date", *RAW_COLUMNS)

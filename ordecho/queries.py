@@ -211,7 +211,9 @@ def request_patch_info(spark: SparkSession, root: str, report_date: dt.date = RE
 
 def _latest(spark: SparkSession, root: str, report_date: dt.date, cfg: ReportConfig, field: str) -> DataFrame:
     d = _detection(spark, root, [report_date], cfg)
-    return CL.latest_field(CL.current_fields(CL.parsed_patches(d.candidate_log, d.refined.select("id"))), field)
+    ids = d.refined.select(F.col("id").alias("order_request_id"))
+    facts = d.candidate_facts.join(ids, "order_request_id", "left_semi")
+    return CL.latest_field(CL.newest_mentions(CL.mentions_of(facts)), field)
 
 
 def latest_specimen(spark: SparkSession, root: str, report_date: dt.date = REPORT_DATE,

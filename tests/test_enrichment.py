@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 
 from ordecho.plans import enrichment as EN
 from ordecho.plans import report as RP
@@ -22,6 +24,39 @@ def test_barcode_volume_counts_null_once(spark):
     assert [(r["clinic_id"], r["barcode_volume"], r["named_requests"]) for r in got] == [(7, 2, 4)]
 
 
+def test_barcode_volume_of_many_dates_equals_a_plain_count(spark):
+    rng, midnight = random.Random(7), dt.time(0, 0)
+    rows = [request(i, "A", "B", f"{rng.choice(['01', '02', '03'])}-{rng.randint(1, 28):02d} {rng.choice(['00:00', '09:30'])}",
+                    clinic=rng.choice([7, 8]), barcode=rng.choice([None, "B1", "B2", "B3", "B4"])) for i in range(60)]
+    dates = [dt.date(2024, 1, 20) + dt.timedelta(days=i) for i in range(60)]
+    want = {}
+    for day in dates:
+        for row in rows:
+            at = row["created_at"]
+            age = (day - at.date()).days
+            if 0 <= age <= (29 if at.time() == midnight else 30):
+                want.setdefault((day, row["clinic_id"]), []).append(row["barcode"])
+    got = EN.daily_barcode_volume(tables(spark, requests=rows).requests, dates).collect()
+    assert {(r["report_date"], r["clinic_id"]): (r["barcode_volume"], r["named_requests"]) for r in got} == {
+        key: (len(set(barcodes)), len(barcodes)) for key, barcodes in want.items()}
+
+
+def test_barcodes_are_not_repeated_per_date(spark):
+    rows = [request(1, "A", "B", "02-10 09:00", clinic=7, barcode="B1")]
+    volume = EN.daily_barcode_volume(tables(spark, requests=rows).requests, [D, D + dt.timedelta(days=1)])
+    after_spread = volume._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")[0]
+    assert not re.search(r"\bbarcode#", after_spread)
+
+
+def test_requests_are_repeated_per_date_after_all_joins(spark):
+    rows = [request(i, "A", "B", f"02-{13 + i} 09:00", clinic=7) for i in (1, 2, 3)]
+    t = tables(spark, requests=rows, clinics=[(7, "E7", "North", None)])
+    report = RP.report_rows(t, [D, D + dt.timedelta(days=1)])
+    assert sorted((r["report_date"].day, r["id"], r["clinic_barcode_volume"]) for r in report.collect()) == [
+        (15, 1, 1), (15, 2, 1), (16, 1, 1), (16, 2, 1), (16, 3, 1)]
+    assert "Join" not in report._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")[0]
+
+
 def test_sample_chain(spark):
     t = tables(spark, lab_orders=[(10, "u-1", None, None), (11, "u-2", None, None), (12, "u-2", None, None),
                                   (13, "u-3", None, None)],
